@@ -92,3 +92,127 @@ def transaction_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_short_name(spark: SparkSession, data_dir: str) -> DataFrame:
     u, t, c = tables(spark, data_dir, "users", "transactions", "countries")
     return profile.country_short_name(u, t, c)
+
+
+# Features ------------------------------------------------------------------
+
+from riskframe.operators import explore, features
+
+
+def _profile_and_vocab(spark: SparkSession, data_dir: str):
+    u, c, t = tables(spark, data_dir, "users", "countries", "transactions")
+    prof = profile.user_profile(u, c, imputed_transactions(spark, data_dir))
+    vocab = features.fit_vocabulary(t)
+    return prof, t, vocab
+
+
+def user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    (t,) = tables(spark, data_dir, "transactions")
+    return features.user_category_counts(t)
+
+
+def frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    (t,) = tables(spark, data_dir, "transactions")
+    return features.frequent_categories(t)
+
+
+def user_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    (t,) = tables(spark, data_dir, "transactions")
+    return features.user_category_shares(t, features.fit_vocabulary(t))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    prof, t, vocab = _profile_and_vocab(spark, data_dir)
+    return features.feature_matrix(prof, t, vocab)
+
+
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their label, before storing."""
+    prof, t, vocab = _profile_and_vocab(spark, data_dir)
+    return features.with_labels(prof, t, vocab)
+
+
+def encode_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.encode_user_attributes(user_profile(spark, data_dir))
+
+
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.encode_labels(user_profile(spark, data_dir))
+
+
+def drop_non_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.drop_non_features(user_profile(spark, data_dir))
+
+
+# Exploration ---------------------------------------------------------------
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.null_profile(enriched_transactions(spark, data_dir))
+
+
+def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.category_frequencies(enriched_transactions(spark, data_dir))
+
+
+def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    prof = user_profile(spark, data_dir)
+    return explore.trim_outliers(prof, explore.quantile_value(prof))
+
+
+def class_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.class_value_counts(enriched_transactions(spark, data_dir), _trimmed(spark, data_dir))
+
+
+def _payment_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.payment_class_counts(enriched_transactions(spark, data_dir))
+
+
+def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.class_crosstab(_payment_class_counts(spark, data_dir))
+
+
+def merge_small_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.merge_small_categories(_payment_class_counts(spark, data_dir), less_than=0.005)
+
+
+def class_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = explore.merge_small_categories(_payment_class_counts(spark, data_dir), less_than=0.01)
+    return explore.class_category_shares(merged)
+
+
+def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.class_box_stats(_trimmed(spark, data_dir))
+
+
+def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.class_density(_trimmed(spark, data_dir))
+
+
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.complete_cases(user_profile(spark, data_dir))
+
+
+def class_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.class_pair_grid(complete_cases(spark, data_dir))
+
+
+def top_categories_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.top_categories_by_class(_payment_class_counts(spark, data_dir))
+
+
+def top_categories_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _payment_class_counts(spark, data_dir)
+    return explore.top_categories_union(explore.top_categories_by_class(counts), explore.class_crosstab(counts))
+
+
+def total_usd_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.total_usd_quantile(user_profile(spark, data_dir))
+
+
+def total_usd_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.total_usd_quantile_approx(user_profile(spark, data_dir))
+
+
+def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trimmed(spark, data_dir).select("id", "is_fraudster", "total_amount_usd")
