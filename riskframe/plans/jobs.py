@@ -216,3 +216,92 @@ def total_usd_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trimmed(spark, data_dir).select("id", "is_fraudster", "total_amount_usd")
+
+
+# Sources and the feature store -----------------------------------------------
+
+import os
+
+from riskframe import schemas
+from riskframe.session import work_dir
+from riskframe.sources import ingest, jdbc, rates, store
+
+
+def fx_rates_from_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    (pages,) = tables(spark, data_dir, "rate_pages")
+    return rates.fx_rates_from_html(pages)
+
+
+def dedupe_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.dedupe_fx_rates(fx_rates_from_html(spark, data_dir))
+
+
+def crypto_rates_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    (payloads,) = tables(spark, data_dir, "crypto_payloads")
+    return rates.crypto_rates_from_json(payloads)
+
+
+def crypto_rate_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cd, fx, cp = tables(spark, data_dir, "transactions", "currency_details", "fx_rates", "crypto_payloads")
+    return enrich.crypto_rate_fallback(t, cd, fx, rates.crypto_rates_from_json(cp)).select("id", "amount_usd")
+
+
+def impute_from_rate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cd = tables(spark, data_dir, "transactions", "currency_details")
+    return enrich.impute_from_rate_pages(t, cd, dedupe_fx_rates(spark, data_dir)).select("id", "amount_usd", "imputed")
+
+
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [ingest.constraint_check(tables(spark, data_dir, t.name)[0], t) for t in schemas.SOURCE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def build_features(spark: SparkSession, data_dir: str, path: str):
+    """The feature job: build feature rows and labels, check ids, store both
+    tables and export them as CSV. Returns the vocabulary used."""
+    prof, t, vocab = _profile_and_vocab(spark, data_dir)
+    rows = features.with_labels(prof, t, vocab)
+    store.write_feature_store(rows, path)
+    stored = store.read_feature_store(spark, path)
+    store.export_csv(stored, vocab, path)
+    return vocab
+
+
+def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "feature-store")
+    build_features(spark, data_dir, path)
+    return store.read_feature_store(spark, path)
+
+
+def feature_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "feature-store")
+    store.write_feature_store(feature_rows(spark, data_dir), path)
+    return store.read_labels(spark, path)
+
+
+def feature_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "feature-store")
+    store.write_feature_store(feature_rows(spark, data_dir), path)
+    return store.read_feature_store(spark, path)
+
+
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.labelled_rows(feature_build(spark, data_dir))
+
+
+def feature_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "feature-csv")
+    vocab = build_features(spark, data_dir, path)
+    schema = spark.read.parquet(os.path.join(path, "features")).schema
+    back = store.import_csv(spark, path, schema, vocab)
+    return back.select("user_id", *features.FIXED_FEATURES, "is_fraudster")
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions written to an in-process database and read back in ranges."""
+    (t,) = tables(spark, data_dir, "transactions")
+    name = os.path.basename(work_dir(spark, "jdbc")).replace("-", "_")
+    return jdbc.roundtrip(t, jdbc.in_memory_derby_url(name), "TRANSACTIONS", "amount", num_partitions=8)
