@@ -107,32 +107,35 @@ def user_kept_counts(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     )
 
 
-def _share_value(counts: Column, feature: str, category: str) -> Column:
-    entry = F.try_element_at(counts, F.lit(feature))
-    t = entry.getField("t")
-    n = F.coalesce(F.try_element_at(entry.getField("m"), F.lit(category)), F.lit(0))
-    return F.when(t > 0, n / t)
+def _vocab_array(vocab: Vocabulary) -> Column:
+    """The vocabulary as one constant array of (feature, category) structs."""
+    if not vocab.entries:
+        return F.array().cast("array<struct<feature:string,category:string>>")
+    return F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(c).alias("category")) for f, c in vocab.entries])
+
+
+def _share_of(counts: Column, entry: Column) -> Column:
+    per_feature = F.try_element_at(counts, entry.getField("feature"))
+    t = per_feature.getField("t")
+    n = F.coalesce(F.try_element_at(per_feature.getField("m"), entry.getField("category")), F.lit(0).cast("bigint"))
+    return F.when(t > 0, n / t).cast("double")
 
 
 def shares_map(counts: Column, vocab: Vocabulary) -> Column:
     """Map ``<feature>_<category>`` -> share over kept categories; NULL values
     for a feature whose kept total is 0, and for accounts without payments."""
     keys = F.array(*[F.lit(k) for k in vocab.keys]) if vocab.entries else F.array().cast("array<string>")
-    values = (
-        F.array(*[_share_value(counts, f, c) for f, c in vocab.entries])
-        if vocab.entries
-        else F.array().cast("array<double>")
-    )
-    return F.map_from_arrays(keys, values.cast("array<double>"))
+    values = F.transform(_vocab_array(vocab), lambda e: _share_of(counts, e))
+    return F.map_from_arrays(keys, values)
 
 
 def user_category_shares(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Long form of the shares: one row per account, feature and kept category."""
     users = transactions.select("user_id").distinct()
     counts = users.join(user_kept_counts(transactions, vocab), "user_id", "left")
-    entries = F.array(
-        *[F.struct(F.lit(f).alias("feature"), F.lit(c).alias("category"), _share_value(F.col("_counts"), f, c).cast("double").alias("share"))
-          for f, c in vocab.entries]
+    entries = F.transform(
+        _vocab_array(vocab),
+        lambda e: F.struct(e.getField("feature").alias("feature"), e.getField("category").alias("category"), _share_of(F.col("_counts"), e).alias("share")),
     )
     return counts.select("user_id", F.explode(entries).alias("_e")).select("user_id", "_e.feature", "_e.category", "_e.share")
 

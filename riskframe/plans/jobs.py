@@ -305,3 +305,21 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     (t,) = tables(spark, data_dir, "transactions")
     name = os.path.basename(work_dir(spark, "jdbc")).replace("-", "_")
     return jdbc.roundtrip(t, jdbc.in_memory_derby_url(name), "TRANSACTIONS", "amount", num_partitions=8)
+
+
+# Merges ----------------------------------------------------------------------
+
+from riskframe.sources.tables import table_path
+from riskframe.streaming import upsert
+
+
+def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored payments (in arrival order) into an empty table keyed by id, twice.
+
+    The second merge of the same rows must change nothing; the result is the
+    table after both.
+    """
+    target = work_dir(spark, "upsert")
+    arrivals = upsert.read_arrivals(spark, table_path(data_dir, "transactions"))
+    upsert.merge_by_id(spark, target, arrivals)
+    return upsert.merge_by_id(spark, target, arrivals)
