@@ -161,8 +161,9 @@ def encode_labels(profile: DataFrame) -> DataFrame:
 def drop_non_features(profile: DataFrame) -> DataFrame:
     """Profile columns allowed as model inputs (plus the label), id renamed user_id."""
     removed = {c.lower() for c in REMOVED_PROFILE_COLUMNS}
-    kept = [c for c in profile.columns if c.lower() not in removed]
-    return profile.select(*[F.col(c).alias("user_id") if c == "id" else F.col(c) for c in kept])
+    kept = [c for c in profile.columns if c.lower() not in removed and c not in ("id", "is_fraudster")]
+    label = ["is_fraudster"] if "is_fraudster" in profile.columns else []
+    return profile.select(F.col("id").alias("user_id"), *kept, *label)
 
 
 def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
