@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sizing import broadcast_if_small
 from riskframe.operators.ordering import previous_timestamp
-from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.quantiles import HOT_THRESHOLD, exact_quantiles, hot_keys
 
 USER_COLUMNS = [
     "id", "has_email", "phone_country", "is_fraudster", "terms_version", "created_date", "state",
@@ -67,26 +67,43 @@ def transaction_gaps(transactions: DataFrame) -> DataFrame:
     return prev.select("id", "user_id", "created_date", gap.cast("bigint").alias("gap_microseconds"))
 
 
-def user_aggregates(imputed: DataFrame) -> DataFrame:
+def user_aggregates(imputed: DataFrame, hot_threshold: int = HOT_THRESHOLD) -> DataFrame:
     """Count, mean period, total and median per account, over every payment row.
 
-    ``imputed`` carries ``amount_usd`` in dollars after imputation.
+    ``imputed`` carries ``amount_usd`` in dollars after imputation. One pass
+    computes all four; accounts with more than ``hot_threshold`` payments
+    (found by a cheap key-only count) take their median from the
+    distributed selection instead of the in-aggregate ``percentile``.
     """
-    agg = imputed.groupBy("user_id").agg(
+    hot = hot_keys(imputed.select("user_id"), ["user_id"], hot_threshold)
+    rows = imputed
+    value = F.col("amount_usd")
+    if hot is not None:
+        rows = imputed.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "user_id", "left")
+        value = F.when(F.col("_hot").isNull(), F.col("amount_usd"))
+    agg = rows.groupBy("user_id").agg(
         F.count("amount").alias("transaction_count"),
         F.count(F.lit(1)).alias("_n"),
         F.min("created_date").alias("_first"),
         F.max("created_date").alias("_last"),
         F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_amount_usd"),
+        F.percentile(value, F.lit(0.5)).alias("median_amount_usd"),
     )
     agg = agg.select(
         "user_id",
         "transaction_count",
         _period_expr("_n", "_first", "_last").alias("mean_transaction_period"),
         "total_amount_usd",
+        "median_amount_usd",
+    )
+    if hot is None:
+        return agg
+    hot_rows = imputed.join(F.broadcast(hot), "user_id", "left_semi")
+    hot_median = exact_quantiles(hot_rows, ["user_id"], "amount_usd", {"_hot_median": 0.5}, hot_threshold=0)
+    return agg.join(F.broadcast(hot_median), "user_id", "left").select(
+        "user_id", "transaction_count", "mean_transaction_period", "total_amount_usd",
+        F.coalesce("_hot_median", "median_amount_usd").alias("median_amount_usd"),
     )
-    med = exact_quantiles(imputed, ["user_id"], "amount_usd", {"median_amount_usd": 0.5})
-    return agg.join(med, "user_id", "left")
 
 
 def join_user_country(users: DataFrame, countries: DataFrame) -> DataFrame:

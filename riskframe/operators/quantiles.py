@@ -61,6 +61,19 @@ def exact_quantiles(
     return out
 
 
+def hot_keys(df: DataFrame, group_cols: Sequence[str], hot_threshold: int = HOT_THRESHOLD) -> DataFrame | None:
+    """Groups with more than ``hot_threshold`` rows, as a small DataFrame, or
+    None when there is none. Counting rows (not values) only over the key
+    columns keeps this pass cheap and errs on the side of "hot"."""
+    hot = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_threshold)
+    if not hot.limit(1).count():
+        return None
+    if not row_count_at_most(hot, MAX_HOT_GROUPS):
+        raise ValueError("too many groups above the hot threshold; raise hot_threshold")
+    spark = df.sparkSession
+    return spark.createDataFrame(hot.select(*group_cols).collect(), hot.select(*group_cols).schema)
+
+
 def _small_groups(keyed: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
     names = list(probs)
     arr = F.percentile(F.col("_v"), [float(probs[n]) for n in names]).alias("_q")

@@ -203,3 +203,11 @@ def test_previous_timestamp_across_pieces(spark):
     assert sorted(gaps.select("id", "gap_microseconds").collect()) == sorted(want.collect())
     prev = previous_timestamp(df, "user_id", "created_date", "id", chunk="day")
     assert prev.where(F.col("previous_ts").isNull()).count() == 2
+
+
+def test_profile_with_hot_accounts_matches_plain(small_world):
+    w = small_world
+    imputed = enrich.impute_amount_usd(w["tx"], w["cd"], w["fx"])
+    plain = sorted(profile.user_aggregates(imputed).collect())
+    split = sorted(profile.user_aggregates(imputed, hot_threshold=1).collect())
+    assert plain == split
