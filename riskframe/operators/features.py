@@ -90,54 +90,63 @@ def fit_vocabulary(
 
 
 def _vocab_frame(spark, vocab: Vocabulary) -> DataFrame:
-    return spark.createDataFrame(list(vocab.entries) or [("", "")], "feature string, category string").where(
-        F.lit(bool(vocab.entries))
-    )
+    """The vocabulary as a tiny table ``(feature, category, idx)``."""
+    rows = [(f, c, i) for i, (f, c) in enumerate(vocab.entries)]
+    return spark.createDataFrame(rows, "feature string, category string, idx int")
 
 
-def user_kept_counts(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Per account: ``_counts`` maps feature -> (t, map category -> n) over kept categories."""
-    counts = user_category_counts(transactions, vocab.features() or list(ONE_HOT_FEATURES))
-    kept = counts.join(F.broadcast(_vocab_frame(transactions.sparkSession, vocab)), ["feature", "category"], "left_semi")
-    per_feature = kept.groupBy("user_id", "feature").agg(
-        F.sum("n").alias("t"), F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("m")
-    )
-    return per_feature.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", F.struct("t", "m")))).alias("_counts")
-    )
+def user_share_columns(transactions: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, list[str]]:
+    """Per account, one share column per vocabulary entry (``_s<idx>``).
 
-
-def _vocab_array(vocab: Vocabulary) -> Column:
-    """The vocabulary as one constant array of (feature, category) structs."""
+    Kept counts are pivoted on the vocabulary index with the explicit value
+    list, which Spark aggregates with a hash lookup per entry; each share is
+    the count over its feature's kept total, 0 for an unused kept category
+    and NULL when that total is 0. Accounts without payments get no row.
+    """
+    spark = transactions.sparkSession
+    counts = user_category_counts(transactions, vocab.features() or list(ONE_HOT_FEATURES))
+    idx = F.broadcast(_vocab_frame(spark, vocab))
+    kept = counts.join(idx, ["feature", "category"]).select("user_id", "idx", "n")
+    size = len(vocab.entries)
+    wide = kept.groupBy("user_id").pivot("idx", list(range(size))).agg(F.first("n"))
+    by_feature: dict[str, list[int]] = {}
+    for i, (f, _) in enumerate(vocab.entries):
+        by_feature.setdefault(f, []).append(i)
+    totals = {}
+    for f, members in by_feature.items():
+        total = F.lit(0).cast("bigint")
+        for i in members:
+            total = total + F.coalesce(F.col(f"`{i}`"), F.lit(0))
+        totals[f] = total
+    wide = wide.select("*", *[totals[f].alias(f"_t{j}") for j, f in enumerate(by_feature)])
+    t_name = {f: f"_t{j}" for j, f in enumerate(by_feature)}
+    names = [f"_s{i}" for i in range(size)]
+    shares = [
+        F.when(F.col(t_name[f]) > 0, F.coalesce(F.col(f"`{i}`"), F.lit(0)) / F.col(t_name[f])).cast("double").alias(names[i])
+        for i, (f, _) in enumerate(vocab.entries)
+    ]
+    return wide.select("user_id", *shares), names
+
+
+def shares_map(share_cols: list[str], vocab: Vocabulary) -> Column:
+    """Map ``<feature>_<category>`` -> share, keys in vocabulary order."""
     if not vocab.entries:
-        return F.array().cast("array<struct<feature:string,category:string>>")
-    return F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(c).alias("category")) for f, c in vocab.entries])
-
-
-def _share_of(counts: Column, entry: Column) -> Column:
-    per_feature = F.try_element_at(counts, entry.getField("feature"))
-    t = per_feature.getField("t")
-    n = F.coalesce(F.try_element_at(per_feature.getField("m"), entry.getField("category")), F.lit(0).cast("bigint"))
-    return F.when(t > 0, n / t).cast("double")
-
-
-def shares_map(counts: Column, vocab: Vocabulary) -> Column:
-    """Map ``<feature>_<category>`` -> share over kept categories; NULL values
-    for a feature whose kept total is 0, and for accounts without payments."""
-    keys = F.array(*[F.lit(k) for k in vocab.keys]) if vocab.entries else F.array().cast("array<string>")
-    values = F.transform(_vocab_array(vocab), lambda e: _share_of(counts, e))
-    return F.map_from_arrays(keys, values)
+        return F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<double>"))
+    keys = F.array(*[F.lit(k) for k in vocab.keys])
+    return F.map_from_arrays(keys, F.array(*[F.col(c) for c in share_cols]))
 
 
 def user_category_shares(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Long form of the shares: one row per account, feature and kept category."""
     users = transactions.select("user_id").distinct()
-    counts = users.join(user_kept_counts(transactions, vocab), "user_id", "left")
-    entries = F.transform(
-        _vocab_array(vocab),
-        lambda e: F.struct(e.getField("feature").alias("feature"), e.getField("category").alias("category"), _share_of(F.col("_counts"), e).alias("share")),
-    )
-    return counts.select("user_id", F.explode(entries).alias("_e")).select("user_id", "_e.feature", "_e.category", "_e.share")
+    wide, names = user_share_columns(transactions, vocab)
+    rows = users.join(wide, "user_id", "left")
+    if not names:
+        return rows.select("user_id", F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("category"),
+                           F.lit(None).cast("double").alias("share")).where(F.lit(False))
+    long = rows.select("user_id", F.posexplode(F.array(*[F.col(c) for c in names])).alias("idx", "share"))
+    idx = F.broadcast(_vocab_frame(transactions.sparkSession, vocab))
+    return long.join(idx, "idx").select("user_id", "feature", "category", "share")
 
 
 def encode_kyc(c: str | Column = "kyc") -> Column:
@@ -166,10 +175,15 @@ def drop_non_features(profile: DataFrame) -> DataFrame:
     return profile.select(F.col("id").alias("user_id"), *kept, *label)
 
 
+def _profile_with_shares(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary):
+    wide, names = user_share_columns(transactions, vocab)
+    wide = wide.withColumnRenamed("user_id", "_share_user")
+    return profile.join(wide, profile["id"] == wide["_share_user"], "left"), names
+
+
 def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """One row per profile row: encoded attributes, aggregates and the shares map."""
-    counts = user_kept_counts(transactions, vocab)
-    joined = profile.join(counts, profile["id"] == counts["user_id"], "left")
+    joined, names = _profile_with_shares(profile, transactions, vocab)
     return joined.select(
         profile["id"].alias("user_id"),
         F.col("has_email").cast("int").alias("has_email"),
@@ -180,14 +194,13 @@ def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabular
         "mean_transaction_period",
         "total_amount_usd",
         "median_amount_usd",
-        shares_map(F.col("_counts"), vocab).alias("shares"),
+        shares_map(names, vocab).alias("shares"),
     )
 
 
 def with_labels(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Feature rows plus the +1/-1/NULL label."""
-    counts = user_kept_counts(transactions, vocab)
-    joined = profile.join(counts, profile["id"] == counts["user_id"], "left")
+    joined, names = _profile_with_shares(profile, transactions, vocab)
     return joined.select(
         profile["id"].alias("user_id"),
         F.col("has_email").cast("int").alias("has_email"),
@@ -198,7 +211,7 @@ def with_labels(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary)
         "mean_transaction_period",
         "total_amount_usd",
         "median_amount_usd",
-        shares_map(F.col("_counts"), vocab).alias("shares"),
+        shares_map(names, vocab).alias("shares"),
         encode_label(profile["is_fraudster"]).alias("is_fraudster"),
     )
 
