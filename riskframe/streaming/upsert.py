@@ -34,7 +34,8 @@ def current(spark: SparkSession, target: str) -> DataFrame | None:
     versions = _versions(spark, target)
     if not versions:
         return None
-    return spark.read.parquet(target).where(F.col("version") == versions[-1]).drop("version")
+    stored = spark.read.parquet(target).where(F.col("version") == versions[-1])
+    return stored.select("id", *[c for c in TRANSACTION_COLUMNS if c != "id"])
 
 
 def merge_by_id(spark: SparkSession, target: str, incoming: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def merge_by_id(spark: SparkSession, target: str, incoming: DataFrame) -> DataFr
         )
         rows = old.unionByName(new_rows)
     latest = rows.groupBy("id").agg(F.max_by(F.struct(*TRANSACTION_COLUMNS), F.col("_rank")).alias("_row"))
-    merged = latest.select("_row.*")
+    merged = latest.select("_row.*").select("id", *[c for c in TRANSACTION_COLUMNS if c != "id"])
     version = (_versions(spark, target) or [0])[-1] + 1
     merged.write.mode("overwrite").parquet(os.path.join(target, f"version={version}"))
     return current(spark, target)
