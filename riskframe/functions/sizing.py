@@ -26,3 +26,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """Check several candidate sides in one job; hint those proven small."""
+    if not dfs:
+        return []
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["_side"]: r["count"] for r in union.groupBy("_side").count().collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import cents_to_dollars, minor_units_to_usd, month_start
-from riskframe.functions.sizing import broadcast_if_small
+from riskframe.functions.sizing import broadcast_all_if_small, broadcast_if_small
 
 TRANSACTION_COLUMNS = [
     "currency", "amount", "state", "created_date", "merchant_category", "merchant_country",
@@ -26,39 +26,50 @@ def usd_from_cents(transactions: DataFrame) -> DataFrame:
 
 
 def _currency_dim(currency_details: DataFrame) -> DataFrame:
-    dim = currency_details.select(F.col("ccy").alias("_ccy"), "is_crypto", "exponent")
-    return broadcast_if_small(dim)
+    return currency_details.select(F.col("ccy").alias("_ccy"), "is_crypto", "exponent")
 
 
-def join_currency_details(transactions: DataFrame, currency_details: DataFrame) -> DataFrame:
-    """Attach ``is_crypto`` and ``exponent`` by exact currency code (left join)."""
+def join_currency_details(transactions: DataFrame, currency_details: DataFrame, checked: bool = False) -> DataFrame:
+    """Attach ``is_crypto`` and ``exponent`` by exact currency code (left join).
+
+    ``checked`` means the caller already size-checked (and hinted) the table.
+    """
     dim = _currency_dim(currency_details)
+    dim = dim if checked else broadcast_if_small(dim)
     joined = transactions.join(dim, transactions["currency"] == dim["_ccy"], "left").drop("_ccy")
     return joined
 
 
-def join_merchant_country(transactions: DataFrame, countries: DataFrame) -> DataFrame:
+def _country3_dim(countries: DataFrame) -> DataFrame:
+    return countries.where(F.col("code3").isNotNull()).select(
+        F.upper("code3").alias("_code3"), F.col("name").alias("merchant_country_name")
+    )
+
+
+def join_merchant_country(transactions: DataFrame, countries: DataFrame, checked: bool = False) -> DataFrame:
     """Attach the merchant country name, matching three-letter codes ignoring case.
 
     ``countries`` has no key: a code listed twice repeats the payment, exactly
     as a relational left join does. Codes are not repaired.
     """
-    dim = broadcast_if_small(
-        countries.where(F.col("code3").isNotNull()).select(
-            F.upper("code3").alias("_code3"), F.col("name").alias("merchant_country_name")
-        )
-    )
+    dim = _country3_dim(countries)
+    dim = dim if checked else broadcast_if_small(dim)
     return transactions.join(dim, F.upper(transactions["merchant_country"]) == dim["_code3"], "left").drop("_code3")
 
 
-def flag_fraudster_transactions(transactions: DataFrame, fraudsters: DataFrame) -> DataFrame:
-    """``is_fraudster`` is true exactly when user_id is on the fraudster list (never NULL)."""
-    listed = broadcast_if_small(
+def _fraud_dim(fraudsters: DataFrame) -> DataFrame:
+    return (
         fraudsters.where(F.col("user_id").isNotNull())
         .select(F.col("user_id").alias("_fraud_id"))
         .dropDuplicates(["_fraud_id"])
         .withColumn("_listed", F.lit(True))
     )
+
+
+def flag_fraudster_transactions(transactions: DataFrame, fraudsters: DataFrame, checked: bool = False) -> DataFrame:
+    """``is_fraudster`` is true exactly when user_id is on the fraudster list (never NULL)."""
+    listed = _fraud_dim(fraudsters)
+    listed = listed if checked else broadcast_if_small(listed)
     joined = transactions.join(listed, transactions["user_id"] == listed["_fraud_id"], "left")
     return joined.withColumn("is_fraudster", F.coalesce(F.col("_listed"), F.lit(False))).drop("_fraud_id", "_listed")
 
@@ -68,9 +79,11 @@ def enrich_transactions(
 ) -> DataFrame:
     """The 12 payment columns with dollars from cents, the merchant country
     name, currency details and the fraudster flag (16 columns)."""
-    df = join_currency_details(transactions, currency_details)
-    df = join_merchant_country(df, countries)
-    df = flag_fraudster_transactions(df, fraudsters)
+    cd, c3, fr = broadcast_all_if_small(_currency_dim(currency_details), _country3_dim(countries), _fraud_dim(fraudsters))
+    df = transactions.join(cd, transactions["currency"] == cd["_ccy"], "left").drop("_ccy")
+    df = df.join(c3, F.upper(df["merchant_country"]) == c3["_code3"], "left").drop("_code3")
+    df = df.join(fr, df["user_id"] == fr["_fraud_id"], "left")
+    df = df.withColumn("is_fraudster", F.coalesce(F.col("_listed"), F.lit(False))).drop("_fraud_id", "_listed")
     df = df.withColumn("amount_usd", cents_to_dollars("amount_usd"))
     return df.select(*ENRICHED_COLUMNS)
 

@@ -156,7 +156,9 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = user_profile(spark, data_dir)
+    # The profile is read twice (for the 99th percentile, then for the rows):
+    # checkpoint it once to the shared folder instead of recomputing it.
+    prof = user_profile(spark, data_dir).checkpoint()
     return explore.trim_outliers(prof, explore.quantile_value(prof))
 
 
