@@ -285,3 +285,23 @@ def class_pair_grid(complete: DataFrame, pairs=PAIR_VARIABLES, bins: int = 10) -
     for p in parts[1:]:
         allp = allp.unionByName(p)
     return allp.groupBy("x_var", "y_var", "class", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
+
+
+def monthly_category_shares(enriched: DataFrame, features_: Sequence[str] = ("currency", "merchant_country", "source", "state")) -> DataFrame:
+    """Share of each category among a class's payments per calendar month.
+
+    Shows whether the category mix (and so the fitted share vocabulary)
+    drifts over time. ``share`` is over the month's payments of that class
+    with a non-NULL value of the feature. All aggregates; no window.
+    """
+    month = F.trunc(F.to_date("created_date"), "month").alias("month")
+    stacked = enriched.select(
+        month,
+        "is_fraudster",
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("category")) for f in features_])).alias("_e"),
+    ).select("month", "is_fraudster", "_e.feature", "_e.category").where(F.col("category").isNotNull())
+    counts = stacked.groupBy("month", "is_fraudster", "feature", "category").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("month", "is_fraudster", "feature").agg(F.sum("n").alias("_t"))
+    return counts.join(totals, ["month", "is_fraudster", "feature"]).select(
+        "month", "is_fraudster", "feature", "category", "n", (F.col("n") / F.col("_t")).alias("share")
+    )

@@ -163,3 +163,18 @@ def country_short_name(users: DataFrame, transactions: DataFrame, countries: Dat
         F.lit("code3").alias("kind"), F.col("code3").alias("code"), F.substring("_name", 1, length).alias("short_name")
     )
     return a.unionByName(m)
+
+
+def user_daily_activity(imputed: DataFrame) -> DataFrame:
+    """Per account and calendar day: payments, payments with an amount,
+    dollars after imputation and distinct currencies.
+
+    Grouping by (account, day) spreads a busy account over its days.
+    """
+    day = F.to_date("created_date").alias("day")
+    return imputed.groupBy("user_id", day).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count("amount").alias("payments_with_amount"),
+        F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("amount_usd"),
+        F.count_distinct("currency").alias("currencies"),
+    )

@@ -325,3 +325,14 @@ def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = upsert.read_arrivals(spark, table_path(data_dir, "transactions"))
     upsert.merge_by_id(spark, target, arrivals)
     return upsert.merge_by_id(spark, target, arrivals)
+
+
+# Activity and drift ------------------------------------------------------------
+
+
+def monthly_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.monthly_category_shares(enriched_transactions(spark, data_dir))
+
+
+def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.user_daily_activity(imputed_transactions(spark, data_dir))
