@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ONE_HOT_FEATURES = ("currency", "merchant_country", "source", "state")
@@ -44,9 +44,9 @@ def frequent_categories(
 ) -> DataFrame:
     """Categories holding strictly more than ``min_share`` of their feature's non-NULL values."""
     counts = category_rows(transactions, features).groupBy("feature", "category").agg(F.count(F.lit(1)).alias("n"))
-    # One window partition per feature, over that feature's distinct categories.
-    w = Window.partitionBy("feature")
-    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(w))
+    # Per-feature totals are one row per feature: joined back as a broadcast.
+    totals = counts.groupBy("feature").agg(F.sum("n").alias("_t"))
+    shares = counts.join(F.broadcast(totals), "feature").select("feature", "category", "n", (F.col("n") / F.col("_t")).alias("share"))
     return shares.where(F.col("share") > F.lit(min_share))
 
 
