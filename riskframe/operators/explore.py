@@ -269,7 +269,6 @@ def class_pair_grid(complete: DataFrame, pairs=PAIR_VARIABLES, bins: int = 10) -
         *[F.min(v).cast("double").alias(f"lo_{v}") for v in variables],
         *[F.max(v).cast("double").alias(f"hi_{v}") for v in variables],
     ).first()
-    joined = complete
 
     def bin_of(v: str):
         lo, hi = F.lit(rng[f"lo_{v}"]).cast("double"), F.lit(rng[f"hi_{v}"]).cast("double")
@@ -279,7 +278,7 @@ def class_pair_grid(complete: DataFrame, pairs=PAIR_VARIABLES, bins: int = 10) -
     parts = []
     for x, y in pairs:
         parts.append(
-            joined.select(F.lit(x).alias("x_var"), F.lit(y).alias("y_var"), "class", bin_of(x).alias("x_bin"), bin_of(y).alias("y_bin"))
+            complete.select(F.lit(x).alias("x_var"), F.lit(y).alias("y_var"), "class", bin_of(x).alias("x_bin"), bin_of(y).alias("y_bin"))
         )
     allp = parts[0]
     for p in parts[1:]:

@@ -181,10 +181,11 @@ def _profile_with_shares(profile: DataFrame, transactions: DataFrame, vocab: Voc
     return profile.join(wide, profile["id"] == wide["_share_user"], "left"), names
 
 
-def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """One row per profile row: encoded attributes, aggregates and the shares map."""
+def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary, with_label: bool = False) -> DataFrame:
+    """One row per profile row: encoded attributes, aggregates and the shares
+    map; with ``with_label`` also the +1/-1/NULL training label."""
     joined, names = _profile_with_shares(profile, transactions, vocab)
-    return joined.select(
+    cols = [
         profile["id"].alias("user_id"),
         F.col("has_email").cast("int").alias("has_email"),
         "birth_year",
@@ -195,25 +196,15 @@ def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabular
         "total_amount_usd",
         "median_amount_usd",
         shares_map(names, vocab).alias("shares"),
-    )
+    ]
+    if with_label:
+        cols.append(encode_label(profile["is_fraudster"]).alias("is_fraudster"))
+    return joined.select(*cols)
 
 
 def with_labels(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Feature rows plus the +1/-1/NULL label."""
-    joined, names = _profile_with_shares(profile, transactions, vocab)
-    return joined.select(
-        profile["id"].alias("user_id"),
-        F.col("has_email").cast("int").alias("has_email"),
-        "birth_year",
-        encode_kyc().alias("kyc"),
-        "failed_sign_in_attempts",
-        "transaction_count",
-        "mean_transaction_period",
-        "total_amount_usd",
-        "median_amount_usd",
-        shares_map(names, vocab).alias("shares"),
-        encode_label(profile["is_fraudster"]).alias("is_fraudster"),
-    )
+    return feature_matrix(profile, transactions, vocab, with_label=True)
 
 
 def labelled_rows(feature_rows: DataFrame, label: str = "is_fraudster") -> DataFrame:
