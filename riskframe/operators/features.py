@@ -10,6 +10,8 @@ vocabulary is bounded by construction: a kept category holds more than
 
 from __future__ import annotations
 
+import json
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -95,58 +97,68 @@ def _vocab_frame(spark, vocab: Vocabulary) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, category string, idx int")
 
 
-def user_share_columns(transactions: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, list[str]]:
-    """Per account, one share column per vocabulary entry (``_s<idx>``).
-
-    Kept counts are pivoted on the vocabulary index with the explicit value
-    list, which Spark aggregates with a hash lookup per entry; each share is
-    the count over its feature's kept total, 0 for an unused kept category
-    and NULL when that total is 0. Accounts without payments get no row.
-    """
+def _kept_long(transactions: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """Kept counts ``(user_id, idx, n)`` and kept totals ``(user_id, feature, t)``."""
     spark = transactions.sparkSession
     counts = user_category_counts(transactions, vocab.features() or list(ONE_HOT_FEATURES))
-    idx = F.broadcast(_vocab_frame(spark, vocab))
-    kept = counts.join(idx, ["feature", "category"]).select("user_id", "idx", "n")
-    size = len(vocab.entries)
-    wide = kept.groupBy("user_id").pivot("idx", list(range(size))).agg(F.first("n"))
-    by_feature: dict[str, list[int]] = {}
-    for i, (f, _) in enumerate(vocab.entries):
-        by_feature.setdefault(f, []).append(i)
-    totals = {}
-    for f, members in by_feature.items():
-        total = F.lit(0).cast("bigint")
-        for i in members:
-            total = total + F.coalesce(F.col(f"`{i}`"), F.lit(0))
-        totals[f] = total
-    wide = wide.select("*", *[totals[f].alias(f"_t{j}") for j, f in enumerate(by_feature)])
-    t_name = {f: f"_t{j}" for j, f in enumerate(by_feature)}
-    names = [f"_s{i}" for i in range(size)]
-    shares = [
-        F.when(F.col(t_name[f]) > 0, F.coalesce(F.col(f"`{i}`"), F.lit(0)) / F.col(t_name[f])).cast("double").alias(names[i])
-        for i, (f, _) in enumerate(vocab.entries)
-    ]
-    return wide.select("user_id", *shares), names
+    kept = counts.join(F.broadcast(_vocab_frame(spark, vocab)), ["feature", "category"]).select("user_id", "feature", "idx", "n")
+    totals = kept.groupBy("user_id", "feature").agg(F.sum("n").alias("t"))
+    return kept.select("user_id", "idx", "n"), totals
+
+
+def _vocab_literal(vocab: Vocabulary) -> Column:
+    """The vocabulary as one constant array of (idx, feature, category) structs.
+
+    Passed as a single JSON text that the optimizer folds into a constant.
+    """
+    text = json.dumps([{"idx": i, "feature": f, "category": c} for i, (f, c) in enumerate(vocab.entries)])
+    return F.from_json(F.lit(text), "array<struct<idx:int,feature:string,category:string>>")
+
+
+def _keys_literal(vocab: Vocabulary) -> Column:
+    return F.lit(vocab.keys).cast("array<string>") if vocab.entries else F.array().cast("array<string>")
+
+
+def _dense_shares(users: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``(user_id, idx, feature, category, share)`` for every given account and
+    kept category: count / kept total of the feature, 0 for an unused kept
+    category, NULL when the feature's kept total is 0 or absent.
+
+    The dense rows are the output's own size (accounts x vocabulary); they
+    come from exploding a constant array per account, and the counts and
+    totals are attached with hash joins.
+    """
+    kept, totals = _kept_long(transactions, vocab)
+    dense = users.select("user_id", F.explode(_vocab_literal(vocab)).alias("_e")).select(
+        "user_id", "_e.idx", "_e.feature", "_e.category"
+    )
+    joined = dense.join(kept, ["user_id", "idx"], "left").join(totals, ["user_id", "feature"], "left")
+    share = F.when(F.col("t") > 0, F.coalesce(F.col("n"), F.lit(0)) / F.col("t")).cast("double")
+    return joined.select("user_id", "idx", "feature", "category", share.alias("share"))
+
+
+def user_shares_map(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``(user_id, shares)`` for accounts with payments: the dense shares as a
+    map with keys in vocabulary order (a per-account list of at most the
+    vocabulary's size, sorted by index)."""
+    users = transactions.select("user_id").distinct()
+    dense = _dense_shares(users, transactions, vocab)
+    per_user = dense.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("idx", "share"))).alias("_l"))
+    return per_user.select("user_id", F.map_from_arrays(_keys_literal(vocab), F.col("_l.share")).alias("shares"))
 
 
-def shares_map(share_cols: list[str], vocab: Vocabulary) -> Column:
-    """Map ``<feature>_<category>`` -> share, keys in vocabulary order."""
+def empty_shares(vocab: Vocabulary) -> Column:
+    """All vocabulary keys with NULL values (accounts without payments)."""
     if not vocab.entries:
         return F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<double>"))
-    keys = F.array(*[F.lit(k) for k in vocab.keys])
-    return F.map_from_arrays(keys, F.array(*[F.col(c) for c in share_cols]))
+    nulls = F.array_repeat(F.lit(None).cast("double"), len(vocab.entries))
+    return F.map_from_arrays(_keys_literal(vocab), nulls)
 
 
 def user_category_shares(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Long form of the shares: one row per account, feature and kept category."""
     users = transactions.select("user_id").distinct()
-    wide, names = user_share_columns(transactions, vocab)
-    rows = users.join(wide, "user_id", "left")
-    if not names:
-        return rows.select("user_id", F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("category"),
-                           F.lit(None).cast("double").alias("share")).where(F.lit(False))
-    long = rows.select("user_id", F.posexplode(F.array(*[F.col(c) for c in names])).alias("idx", "share"))
-    idx = F.broadcast(_vocab_frame(transactions.sparkSession, vocab))
-    return long.join(idx, "idx").select("user_id", "feature", "category", "share")
+    return _dense_shares(users, transactions, vocab).select("user_id", "feature", "category", "share")
 
 
 def encode_kyc(c: str | Column = "kyc") -> Column:
@@ -175,16 +187,15 @@ def drop_non_features(profile: DataFrame) -> DataFrame:
     return profile.select(F.col("id").alias("user_id"), *kept, *label)
 
 
-def _profile_with_shares(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary):
-    wide, names = user_share_columns(transactions, vocab)
-    wide = wide.withColumnRenamed("user_id", "_share_user")
-    return profile.join(wide, profile["id"] == wide["_share_user"], "left"), names
+def _profile_with_shares(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
+    shares = user_shares_map(transactions, vocab).withColumnRenamed("user_id", "_share_user")
+    return profile.join(shares, profile["id"] == shares["_share_user"], "left")
 
 
 def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary, with_label: bool = False) -> DataFrame:
     """One row per profile row: encoded attributes, aggregates and the shares
     map; with ``with_label`` also the +1/-1/NULL training label."""
-    joined, names = _profile_with_shares(profile, transactions, vocab)
+    joined = _profile_with_shares(profile, transactions, vocab)
     cols = [
         profile["id"].alias("user_id"),
         F.col("has_email").cast("int").alias("has_email"),
@@ -195,7 +206,7 @@ def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabular
         "mean_transaction_period",
         "total_amount_usd",
         "median_amount_usd",
-        shares_map(names, vocab).alias("shares"),
+        F.coalesce(F.col("shares"), empty_shares(vocab)).alias("shares"),
     ]
     if with_label:
         cols.append(encode_label(profile["is_fraudster"]).alias("is_fraudster"))
