@@ -225,14 +225,15 @@ def class_density(trimmed: DataFrame, variables: Sequence[str] = DENSITY_VARIABL
     stats = stats.withColumn("_step", (F.col("_max") - F.col("_min") + F.lit(4.0) * F.col("_b")) / F.lit(float(grid - 1)))
     stats = stats.withColumn("_x0", F.col("_min") - F.lit(2.0) * F.col("_b"))
     joined = vals.join(F.broadcast(stats), ["variable", "is_fraudster"])
-    norm = F.col("_b") * F.lit((2.0 * 3.141592653589793) ** 0.5)
+    root_two_pi = (2.0 * 3.141592653589793) ** 0.5
 
     def kernel(k: int):
-        x = F.col("_x0") + F.lit(float(k)) * F.col("_step")
-        return F.exp(-F.pow(x - F.col("_v"), 2) / (F.lit(2.0) * F.col("_b") * F.col("_b"))) / norm
+        # One SQL expression per grid point keeps the plan small to build.
+        x = f"(_x0 + {float(k)}D * _step)"
+        return F.expr(f"sum(exp(-(({x} - _v) * ({x} - _v)) / (2D * _b * _b)) / (_b * {root_two_pi!r}D))")
 
     agg = joined.groupBy("variable", "is_fraudster", "_n", "_x0", "_step").agg(
-        *[F.sum(kernel(k)).alias(f"_d{k}") for k in range(grid)]
+        *[kernel(k).alias(f"_d{k}") for k in range(grid)]
     )
     points = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_d{k}").alias("d")) for k in range(grid)])
     out = agg.select("variable", "is_fraudster", "_n", "_x0", "_step", F.explode(points).alias("_p"))
