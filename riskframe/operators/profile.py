@@ -133,7 +133,10 @@ def user_profile(users: DataFrame, countries: DataFrame, imputed: DataFrame) ->
 
 def known_user_aggregates(imputed: DataFrame, users: DataFrame) -> DataFrame:
     """Count, total and median for accounts present in the user table."""
-    known = imputed.join(users.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
+    # The account table is broadcast only when proven small; otherwise the
+    # shuffle join lets AQE split the busiest account's partition.
+    ids = broadcast_if_small(users.select(F.col("id").alias("user_id")).distinct())
+    known = imputed.join(ids, "user_id", "left_semi")
     agg = known.groupBy("user_id").agg(
         F.count("amount").alias("transaction_count"),
         F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_amount_usd"),
@@ -144,7 +147,7 @@ def known_user_aggregates(imputed: DataFrame, users: DataFrame) -> DataFrame:
 
 def transaction_label_lookup(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Each payment with its account's ``is_fraudster`` label; NULL for an unknown account."""
-    labels = users.select(F.col("id").alias("_uid"), F.col("is_fraudster").alias("_label")).dropDuplicates()
+    labels = broadcast_if_small(users.select(F.col("id").alias("_uid"), F.col("is_fraudster").alias("_label")).dropDuplicates())
     joined = transactions.join(labels, transactions["user_id"] == labels["_uid"], "left")
     return joined.select("id", "user_id", F.col("_label").alias("is_fraudster"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import enrich, profile
 from riskframe.plans.inputs import enriched_transactions, imputed_transactions, tables
+from riskframe.session import ensure_checkpoint_dir
 
 
 def usd_from_cents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +159,7 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     # The profile is read twice (for the 99th percentile, then for the rows):
     # checkpoint it once to the shared folder instead of recomputing it.
+    ensure_checkpoint_dir(spark)
     prof = user_profile(spark, data_dir).checkpoint()
     return explore.trim_outliers(prof, explore.quantile_value(prof))
 
