@@ -28,8 +28,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return df
 
 
-def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[DataFrame]:
-    """Check several candidate sides in one job; hint those proven small."""
+def small_flags(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[bool]:
+    """For each DataFrame, whether it holds at most ``max_rows`` rows; one job for all."""
     if not dfs:
         return []
     probes = [df.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
@@ -37,4 +37,10 @@ def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAS
     for p in probes[1:]:
         union = union.unionByName(p)
     counts = {r["_side"]: r["count"] for r in union.groupBy("_side").count().collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
+def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """Check several candidate sides in one job; hint those proven small."""
+    flags = small_flags(*dfs, max_rows=max_rows)
+    return [F.broadcast(df) if small else df for df, small in zip(dfs, flags)]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import cents_to_dollars, minor_units_to_usd, month_start
-from riskframe.functions.sizing import broadcast_all_if_small, broadcast_if_small
+from riskframe.functions.sizing import broadcast_if_small, small_flags
+from riskframe.operators.joins import join_splitting_hot_keys
 
 TRANSACTION_COLUMNS = [
     "currency", "amount", "state", "created_date", "merchant_category", "merchant_country",
@@ -66,11 +67,16 @@ def _fraud_dim(fraudsters: DataFrame) -> DataFrame:
     )
 
 
-def flag_fraudster_transactions(transactions: DataFrame, fraudsters: DataFrame, checked: bool = False) -> DataFrame:
-    """``is_fraudster`` is true exactly when user_id is on the fraudster list (never NULL)."""
+def flag_fraudster_transactions(
+    transactions: DataFrame, fraudsters: DataFrame, known_small: bool | None = None
+) -> DataFrame:
+    """``is_fraudster`` is true exactly when user_id is on the fraudster list (never NULL).
+
+    The list grows with the accounts, so a large list is joined with the
+    busiest accounts split off (see :mod:`riskframe.operators.joins`).
+    """
     listed = _fraud_dim(fraudsters)
-    listed = listed if checked else broadcast_if_small(listed)
-    joined = transactions.join(listed, transactions["user_id"] == listed["_fraud_id"], "left")
+    joined = join_splitting_hot_keys(transactions, listed, "user_id", "_fraud_id", "left", known_small=known_small)
     return joined.withColumn("is_fraudster", F.coalesce(F.col("_listed"), F.lit(False))).drop("_fraud_id", "_listed")
 
 
@@ -79,11 +85,13 @@ def enrich_transactions(
 ) -> DataFrame:
     """The 12 payment columns with dollars from cents, the merchant country
     name, currency details and the fraudster flag (16 columns)."""
-    cd, c3, fr = broadcast_all_if_small(_currency_dim(currency_details), _country3_dim(countries), _fraud_dim(fraudsters))
+    cd, c3, fr = _currency_dim(currency_details), _country3_dim(countries), _fraud_dim(fraudsters)
+    cd_small, c3_small, fr_small = small_flags(cd, c3, fr)
+    cd = F.broadcast(cd) if cd_small else cd
+    c3 = F.broadcast(c3) if c3_small else c3
     df = transactions.join(cd, transactions["currency"] == cd["_ccy"], "left").drop("_ccy")
     df = df.join(c3, F.upper(df["merchant_country"]) == c3["_code3"], "left").drop("_code3")
-    df = df.join(fr, df["user_id"] == fr["_fraud_id"], "left")
-    df = df.withColumn("is_fraudster", F.coalesce(F.col("_listed"), F.lit(False))).drop("_fraud_id", "_listed")
+    df = flag_fraudster_transactions(df, fraudsters, known_small=fr_small)
     df = df.withColumn("amount_usd", cents_to_dollars("amount_usd"))
     return df.select(*ENRICHED_COLUMNS)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sizing import broadcast_if_small
+from riskframe.operators.joins import join_splitting_hot_keys
 from riskframe.operators.ordering import previous_timestamp
 from riskframe.operators.quantiles import HOT_THRESHOLD, exact_quantiles, hot_keys
 
@@ -133,10 +134,8 @@ def user_profile(users: DataFrame, countries: DataFrame, imputed: DataFrame) ->
 
 def known_user_aggregates(imputed: DataFrame, users: DataFrame) -> DataFrame:
     """Count, total and median for accounts present in the user table."""
-    # The account table is broadcast only when proven small; otherwise the
-    # shuffle join lets AQE split the busiest account's partition.
-    ids = broadcast_if_small(users.select(F.col("id").alias("user_id")).distinct())
-    known = imputed.join(ids, "user_id", "left_semi")
+    ids = users.select(F.col("id").alias("_uid")).distinct()
+    known = join_splitting_hot_keys(imputed, ids, "user_id", "_uid", "left_semi")
     agg = known.groupBy("user_id").agg(
         F.count("amount").alias("transaction_count"),
         F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_amount_usd"),
@@ -147,8 +146,8 @@ def known_user_aggregates(imputed: DataFrame, users: DataFrame) -> DataFrame:
 
 def transaction_label_lookup(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Each payment with its account's ``is_fraudster`` label; NULL for an unknown account."""
-    labels = broadcast_if_small(users.select(F.col("id").alias("_uid"), F.col("is_fraudster").alias("_label")).dropDuplicates())
-    joined = transactions.join(labels, transactions["user_id"] == labels["_uid"], "left")
+    labels = users.select(F.col("id").alias("_uid"), F.col("is_fraudster").alias("_label")).dropDuplicates()
+    joined = join_splitting_hot_keys(transactions, labels, "user_id", "_uid", "left")
     return joined.select("id", "user_id", F.col("_label").alias("is_fraudster"))
 
 

@@ -211,3 +211,15 @@ def test_profile_with_hot_accounts_matches_plain(small_world):
     plain = sorted(profile.user_aggregates(imputed).collect())
     split = sorted(profile.user_aggregates(imputed, hot_threshold=1).collect())
     assert plain == split
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from riskframe.operators.joins import join_splitting_hot_keys
+
+    # Made-up payments where one account holds a third of the rows.
+    big = spark.createDataFrame([(f"t{i}", "hot" if i % 3 == 0 else f"u{i % 50}") for i in range(600)] + [("tx", None)], "id string, user_id string")
+    small = spark.createDataFrame([("hot", True)] + [(f"u{i}", i % 2 == 0) for i in range(0, 50, 2)], "_uid string, flag boolean")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        split = join_splitting_hot_keys(big, small, "user_id", "_uid", how, hot_threshold=100, max_broadcast_rows=5)
+        plain = big.join(small, big["user_id"] == small["_uid"], how)
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
