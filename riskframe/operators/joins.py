@@ -37,6 +37,9 @@ def join_splitting_hot_keys(
         known_small = row_count_at_most(small, max_broadcast_rows)
     if known_small:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    if big.isStreaming:
+        # A micro-batch stream cannot be counted ahead; join each batch as is.
+        return big.join(small, big[big_key] == small[small_key], how)
     hot = hot_keys(big.select(big_key), [big_key], hot_threshold)
     if hot is None:
         return big.join(small, big[big_key] == small[small_key], how)
