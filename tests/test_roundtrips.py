@@ -48,3 +48,18 @@ def test_upsert_keeps_last_arrival_and_is_idempotent(spark, tmp_path):
     assert states == {"p1": "COMPLETED", "p2": "COMPLETED"}
     assert upsert.current(spark, target).columns[0] == "id"
     assert upsert.current(spark, target).where(F.col("id") == "p2").count() == 1
+
+
+def test_store_refuses_repeated_ids_and_keeps_tables(spark, tmp_path):
+    import pytest
+
+    from riskframe.sources import store
+
+    schema = "user_id string, has_email int, is_fraudster int"
+    path = str(tmp_path / "store")
+    store.write_feature_store(spark.createDataFrame([("a", 1, 1), ("b", 0, None)], schema), path)
+    # Made-up rows with one id twice.
+    with pytest.raises(store.RepeatedUserId):
+        store.write_feature_store(spark.createDataFrame([("c", 1, 1), ("c", 0, -1)], schema), path)
+    kept = sorted(tuple(r) for r in store.read_feature_store(spark, path).collect())
+    assert kept == [("a", 1, 1), ("b", 0, None)]
