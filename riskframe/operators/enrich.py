@@ -30,15 +30,10 @@ def _currency_dim(currency_details: DataFrame) -> DataFrame:
     return currency_details.select(F.col("ccy").alias("_ccy"), "is_crypto", "exponent")
 
 
-def join_currency_details(transactions: DataFrame, currency_details: DataFrame, checked: bool = False) -> DataFrame:
-    """Attach ``is_crypto`` and ``exponent`` by exact currency code (left join).
-
-    ``checked`` means the caller already size-checked (and hinted) the table.
-    """
-    dim = _currency_dim(currency_details)
-    dim = dim if checked else broadcast_if_small(dim)
-    joined = transactions.join(dim, transactions["currency"] == dim["_ccy"], "left").drop("_ccy")
-    return joined
+def join_currency_details(transactions: DataFrame, currency_details: DataFrame) -> DataFrame:
+    """Attach ``is_crypto`` and ``exponent`` by exact currency code (left join)."""
+    dim = broadcast_if_small(_currency_dim(currency_details))
+    return transactions.join(dim, transactions["currency"] == dim["_ccy"], "left").drop("_ccy")
 
 
 def _country3_dim(countries: DataFrame) -> DataFrame:
@@ -47,14 +42,13 @@ def _country3_dim(countries: DataFrame) -> DataFrame:
     )
 
 
-def join_merchant_country(transactions: DataFrame, countries: DataFrame, checked: bool = False) -> DataFrame:
+def join_merchant_country(transactions: DataFrame, countries: DataFrame) -> DataFrame:
     """Attach the merchant country name, matching three-letter codes ignoring case.
 
     ``countries`` has no key: a code listed twice repeats the payment, exactly
     as a relational left join does. Codes are not repaired.
     """
-    dim = _country3_dim(countries)
-    dim = dim if checked else broadcast_if_small(dim)
+    dim = broadcast_if_small(_country3_dim(countries))
     return transactions.join(dim, F.upper(transactions["merchant_country"]) == dim["_code3"], "left").drop("_code3")
 
 
