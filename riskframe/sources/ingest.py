@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 from riskframe.functions.columns import is_uuid, normalise_uuid
 from riskframe.schemas import BY_NAME, SOURCE_TABLES, Table
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def create_tables(spark: SparkSession, target_dir: str, tables: tuple[Table, ...] = SOURCE_TABLES) -> None:

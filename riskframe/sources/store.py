@@ -76,7 +76,15 @@ def share_column_names(vocab: Vocabulary) -> list[str]:
     return names
 
 
-CSV_WRITE = {"header": "true", "quote": '"', "escape": '"'}
+# Spark's CSV writer trims white space unless told not to; ids and
+# categories must come back byte for byte.
+CSV_WRITE = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(rows: DataFrame, vocab: Vocabulary, path: str) -> None:

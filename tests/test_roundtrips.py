@@ -26,9 +26,10 @@ def test_jdbc_roundtrip_is_exact(spark, odd_dir):
     assert _multiset(back) == _multiset(t)
 
 
-def test_feature_csv_roundtrip_keeps_nulls_and_doubles(spark, small_dir):
-    back = jobs.feature_csv_roundtrip(spark, small_dir)
-    built = jobs.feature_build(spark, small_dir).drop("shares")
+def test_feature_csv_roundtrip_keeps_nulls_and_doubles(spark, medium_dir):
+    # This folder holds an account id with a trailing space next to its trimmed twin.
+    back = jobs.feature_csv_roundtrip(spark, medium_dir)
+    built = jobs.feature_build(spark, medium_dir).drop("shares")
     assert _multiset(back) == _multiset(built.select(*back.columns))
 
 
@@ -63,3 +64,27 @@ def test_store_refuses_repeated_ids_and_keeps_tables(spark, tmp_path):
         store.write_feature_store(spark.createDataFrame([("c", 1, 1), ("c", 0, -1)], schema), path)
     kept = sorted(tuple(r) for r in store.read_feature_store(spark, path).collect())
     assert kept == [("a", 1, 1), ("b", 0, None)]
+
+
+def test_csv_keeps_surrounding_spaces(spark, tmp_path):
+    from riskframe.sources.store import CSV_WRITE
+
+    # Made-up ids with spaces around them.
+    df = spark.createDataFrame([(" a", 1), ("b ", 2), ("c", 3)], "user_id string, n int")
+    path = str(tmp_path / "csv")
+    df.write.options(**CSV_WRITE).csv(path)
+    back = spark.read.options(**CSV_WRITE).schema("user_id string, n int").csv(path)
+    assert sorted(tuple(r) for r in back.collect()) == [(" a", 1), ("b ", 2), ("c", 3)]
+
+
+def test_feature_build_refuses_repeated_accounts(spark, odd_dir):
+    import pytest
+
+    from riskframe.sources.store import RepeatedUserId
+
+    countries = spark.read.parquet(os.path.join(odd_dir, "countries.parquet"))
+    repeated = countries.where(F.col("code").isNotNull()).groupBy("code").count().where("count > 1").count()
+    if repeated == 0:
+        pytest.skip("no repeated country code in this folder")
+    with pytest.raises(RepeatedUserId):
+        jobs.feature_build(spark, odd_dir)
