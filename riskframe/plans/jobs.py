@@ -338,3 +338,7 @@ def monthly_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.user_daily_activity(imputed_transactions(spark, data_dir))
+
+
+def payment_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.payment_velocity(imputed_transactions(spark, data_dir))

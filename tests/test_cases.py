@@ -223,3 +223,19 @@ def test_hot_key_join_matches_plain_join(spark):
         split = join_splitting_hot_keys(big, small, "user_id", "_uid", how, hot_threshold=100, max_broadcast_rows=5)
         plain = big.join(small, big["user_id"] == small["_uid"], how)
         assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
+
+
+def test_payment_velocity_edges_match_brute_force(spark):
+    from datetime import timedelta
+
+    # Made-up payments: exactly 24 h apart, repeats at one instant, hour edges.
+    t0 = datetime(2018, 3, 1, 10, 0, 0)
+    times = [t0, t0, t0 + timedelta(minutes=59, seconds=59), t0 + timedelta(hours=1), t0 + timedelta(hours=24),
+             t0 + timedelta(hours=24, microseconds=1), t0 + timedelta(hours=47, minutes=30), t0 + timedelta(days=5)]
+    rows = [(f"p{i}", "u", ts, float(i)) for i, ts in enumerate(times)] + [("q", "v", t0, None)]
+    df = spark.createDataFrame(rows, "id string, user_id string, created_date timestamp_ntz, amount_usd double")
+    got = {r["id"]: (r["payments_window"], r["amount_usd_window"]) for r in profile.payment_velocity(df).collect()}
+    for pid, user, ts, _ in rows:
+        inside = [r for r in rows if r[1] == user and ts - timedelta(hours=24) <= r[2] <= ts]
+        want = (len(inside), sum(r[3] or 0.0 for r in inside))
+        assert got[pid][0] == want[0] and math.isclose(got[pid][1], want[1]), (pid, got[pid], want)
