@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskframe.plans import jobs
 from riskframe.schemas import TRANSACTIONS
-from riskframe.sources import jdbc
 from riskframe.streaming import upsert
 
 
