@@ -169,7 +169,7 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def read_ranks(spark: SparkSession, tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> bytes:
+def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> bytes:
     """The rank file's content; the folder defaults to the one that TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -232,7 +232,7 @@ def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    ranks = read_ranks(spark, tokenizer_dir)
+    ranks = read_ranks(tokenizer_dir)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     decoded = decode(encode(docs, ranks).drop("text"), ranks)
     digests = decoded.select("doc_id", "token_ids", "decoded").mapInArrow(_id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
