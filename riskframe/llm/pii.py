@@ -59,39 +59,35 @@ def same(entity: Column) -> Column:
     return F.when(kind(entity).isin("phone", "card", "ssn"), F.regexp_replace(entity, r"\D", "")).when(kind(entity) == "ip", entity).otherwise(F.lower(entity))
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """A replacement in the entity's format, drawn by key and attempt."""
-    what = kind(entity)
-    stream = F.sha2(F.concat_ws("\u0001", F.lit(key), what, same(entity), attempt.cast("string")), 512)
+def draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
+    """``entities(entity, kind, same)`` with a ``surrogate`` in each entity's format."""
+    seed = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "same", F.lit(str(attempt))), 512)
 
-    def draw(at: Column) -> Column:
-        return F.conv(F.substring(stream, F.pmod(at * 3, F.lit(125)) + 1, F.lit(3)), 16, 10).cast("int")
+    def number(at: Column) -> Column:
+        return F.conv(F.substring("seed", F.pmod(at * 3, F.lit(125)) + 1, F.lit(3)), 16, 10).cast("int")
 
-    def one(at: Column) -> Column:
-        char = F.substring(entity, at, F.lit(1))
+    def char(at: Column) -> Column:
+        own = F.substring("entity", at, F.lit(1))
+        letters = F.get(F.filter("alphabets", lambda a: a.contains(own)), F.lit(0))
         # Signs do not count, so other spellings of a number draw the same digits.
-        value = draw(F.length(F.regexp_replace(F.substring(entity, F.lit(1), at), r"[^\p{L}\p{N}]", "")))
-        pick = lambda letters: F.substring(F.lit(letters), F.pmod(value, F.lit(len(letters))) + 1, F.lit(1))
-        drawn = F.when((what == "secret") & ~entity.startswith("AKIA") & F.lit(HEX).contains(char), pick(HEX))
-        for letters in ALPHABETS:
-            drawn = drawn.when(F.lit(letters).contains(char), pick(letters))
-        return drawn.otherwise(char)
-
-    letters = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), one), "")
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?!\d)", 0)
-    octets = F.concat_ws(".", *(F.pmod(draw(F.lit(k)), F.lit(254)) + 1 for k in range(4)))
-    # Given names come from their own list while it lasts; a name's last letter carries gender.
-    given = F.lit(None).cast("string")
-    for names in (WOMEN, MEN):
-        named = F.element_at(F.array(*map(F.lit, names)), F.pmod(draw(F.lit(0)), F.lit(len(names))) + 1)
-        given = F.when(F.lower(entity).isin([n.lower() for n in names]) & (attempt < 8), F.when(entity == F.upper(entity), F.upper(named)).otherwise(named)).otherwise(given)
-    ending = F.concat(F.substring(letters, F.lit(1), F.length(entity) - 1), F.substring(entity, F.length(entity), F.lit(1)))
-    return (
-        F.when(what == "ip", octets).when(what == "name", F.coalesce(given, F.when(F.length(entity) > 3, ending).otherwise(letters)))
-        .when(what == "email", F.concat(F.regexp_extract(letters, r"^(.*)\.[^.]*$", 1), F.lit("."), F.regexp_extract(entity, r"([^.]*)$", 1)))
-        .when(what == "phone", F.concat(country, F.substring(letters, F.length(country) + 1, F.length(entity))))
-        .when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), F.substring(letters, 5, 16))).otherwise(letters)
-    )
+        value = number(F.length(F.regexp_replace(F.substring("entity", F.lit(1), at), r"[^\p{L}\p{N}]", "")))
+        return F.coalesce(F.substring(letters, F.pmod(value, F.length(letters)) + 1, F.lit(1)), own)
+
+    hexadecimal = (F.col("kind") == "secret") & ~F.col("entity").startswith("AKIA")
+    alphabets = F.when(hexadecimal, F.array(F.lit(HEX))).otherwise(F.array(*map(F.lit, ALPHABETS)))
+    drawn = entities.withColumn("seed", seed).withColumn("alphabets", alphabets)
+    drawn = drawn.withColumn("letters", F.array_join(F.transform(F.sequence(F.lit(1), F.length("entity")), char), ""))
+    # What stays: a number's country, an address's last label, a key's mark, and a name's last letter, which carries gender.
+    head = F.when(F.col("kind") == "phone", F.regexp_extract("entity", r"^\+\d{1,3}(?!\d)", 0)).when(F.col("entity").startswith("AKIA"), "AKIA").otherwise("")
+    tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", r"\.[^.]*$", 0)).when((F.col("kind") == "name") & (F.length("entity") > 3), F.substring("entity", -1, 1)).otherwise("")
+    drawn = drawn.withColumn("head", head).withColumn("tail", tail)
+    kept = F.concat("head", F.substring("letters", F.length("head") + 1, F.length("entity") - F.length("head") - F.length("tail")), "tail")
+    # Given names come from their own list while it lasts.
+    names = F.when(F.lower("entity").isin([n.lower() for n in WOMEN]), F.array(*map(F.lit, WOMEN))).when(F.lower("entity").isin([n.lower() for n in MEN]), F.array(*map(F.lit, MEN)))
+    given = F.element_at(names, F.pmod(number(F.lit(0)), F.size(names)) + 1) if attempt < 8 else F.lit(None).cast("string")
+    given = F.when(F.col("kind") == "name", F.when(F.col("entity") == F.upper("entity"), F.upper(given)).otherwise(given))
+    octets = F.concat_ws(".", *(F.pmod(number(F.lit(k)), F.lit(254)) + 1 for k in range(4)))
+    return drawn.withColumn("surrogate", F.when(F.col("kind") == "ip", octets).otherwise(F.coalesce(given, kept))).select("entity", "kind", "same", "surrogate")
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -104,7 +100,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     taken = every.select("kind", F.col("same").alias("drawn")).distinct()
     open_, done, attempt = every, None, 0
     while True:
-        drawn = open_.withColumn("surrogate", surrogate(F.col("entity"), key, F.lit(attempt))).withColumn("drawn", same(F.col("surrogate")))
+        drawn = draw(open_, key, attempt).withColumn("drawn", same(F.col("surrogate")))
         first = drawn.groupBy("kind", "drawn").agg(F.min("same").alias("winner"))
         judged = drawn.join(first, ["kind", "drawn"]).join(taken.withColumn("is_taken", F.lit(True)), ["kind", "drawn"], "left")
         judged = stored(judged.withColumn("good", (F.col("same") == F.col("winner")) & F.col("is_taken").isNull()), "surrogates")
