@@ -13,6 +13,7 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from riskframe.llm.common import table, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 NO_PAIR = np.int32(2**31 - 1)
-#: Characters of text split before their new pieces are encoded, cells of a matrix, and pieces remembered.
-CHUNK_CHARS, MATRIX_CELLS, REMEMBERED = 1_000_000, 1_000_000, 300_000
+#: Texts split before their new pieces are encoded, cells of a matrix, and pieces remembered.
+CHUNK_ROWS, MATRIX_CELLS, REMEMBERED = 250, 500_000, 200_000
 
 
 class PairTable:
@@ -157,16 +158,9 @@ def codec(ranks: bytes, pattern: str) -> BytePairCodec:
     return BytePairCodec(ranks.splitlines(), pattern)
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= CHUNK_CHARS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for at in range(0, batch.num_rows, CHUNK_ROWS):
+        yield batch.slice(at, CHUNK_ROWS)
 
 
 def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> bytes:
@@ -187,15 +181,11 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", out_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_sent.value, pattern)
-        for batch in batches:
-            texts = [t.decode("utf-8", "replace") for t in batch.column(1).to_pylist()]
-            at = 0
-            for part in _chunks(texts):
-                coded = own.encode(part)
-                offsets = np.cumsum([0] + [len(c) // 4 for c in coded], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), ids], ["row", "ids"])
-                at += len(part)
+        for part in chain.from_iterable(map(_slices, batches)):
+            coded = own.encode([t.decode("utf-8", "replace") for t in part.column(1).to_pylist()])
+            offsets = np.cumsum([0] + [len(c) // 4 for c in coded], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["row", "ids"])
 
     schema = f"row {packed.schema['row'].dataType.simpleString()}, ids array<int>"
     return packed.mapInArrow(run, schema).select(*(F.col("row").getField(c).alias(c) for c in kept), F.col("ids").alias(out_col))
@@ -212,11 +202,11 @@ def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", out_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_sent.value, pattern)
-        for batch in batches:
-            offsets = batch.column(1).offsets.to_numpy()
-            ids = batch.column(1).values.to_numpy(zero_copy_only=False)
+        for part in chain.from_iterable(map(_slices, batches)):
+            offsets = part.column(1).offsets.to_numpy()
+            ids = part.column(1).values.to_numpy(zero_copy_only=False)
             texts = [own.decode(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["row", "decoded"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary())], ["row", "decoded"])
 
     schema = f"row {packed.schema['row'].dataType.simpleString()}, decoded binary"
     return packed.mapInArrow(run, schema).select(*(F.col("row").getField(c).alias(c) for c in kept), F.col("decoded").alias(out_col))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def text_bytes(col: str) -> Column:
     """A text column as UTF-8 bytes, null as the empty text."""
     return F.coalesce(F.col(col), F.lit("")).cast("binary")
+
+
+def each(values: pa.Array) -> Iterator:
+    """The values one by one, so a batch of long texts is never held twice."""
+    return (value.as_py() for value in values)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import stored, table
+from riskframe.llm.common import each, stored, table
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S
@@ -130,7 +130,7 @@ def blocks(html: str) -> list[tuple[int, str, str]]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("role", pa.int32()), ("path", pa.string()), ("text", pa.string())]))
     for batch in batches:
-        pages = [[dict(zip(("role", "path", "text"), b)) for b in blocks(html or "")] for html in batch.column(1).to_pylist()]
+        pages = [[dict(zip(("role", "path", "text"), b)) for b in blocks(html or "")] for html in each(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, kind)], ["page", "blocks"])
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import stored, table, text_bytes
+from riskframe.llm.common import each, stored, table, text_bytes
 
 #: Labelled rows that the classifier is fitted on, at most; chosen by a hash of the id.
 MAX_LABELLED = 50_000
@@ -51,7 +51,7 @@ def features(text: bytes) -> list[float]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = pa.array([features(t) for t in batch.column(1).to_pylist()], pa.list_(pa.float64()))
+        rows = pa.array([features(t) for t in each(batch.column(1))], pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["row", "features"])
 
 

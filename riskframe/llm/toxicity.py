@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import stored, table, text_bytes
+from riskframe.llm.common import each, stored, table, text_bytes
 
 #: Labelled rows that cues are learned from, at most; chosen by a hash of the id.
 MAX_LABELLED = 20_000
@@ -76,6 +76,11 @@ def language_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     rows = counted.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(CLASSES**ORDER)
     counts[rows["gram"].to_numpy(int)] = rows["n"]
+    return smoothed(counts)
+
+
+def smoothed(counts: np.ndarray) -> np.ndarray:
+    """Log-probabilities from counts of four classes in a row."""
     counts = counts.reshape((CLASSES,) * ORDER)
     chances = np.full(CLASSES, 1 / CLASSES)
     for order in range(ORDER):
@@ -214,7 +219,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model.value)
         for batch in batches:
-            cues = pa.array([list(reader.cues(t.decode("utf-8", "replace"))) for t in batch.column(0).to_pylist()], pa.list_(pa.string()))
+            cues = pa.array([list(reader.cues(t.decode("utf-8", "replace"))) for t in each(batch.column(0))], pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([cues, batch.column(1)], ["cues", "toxic"])
 
     sent = spark.sparkContext.broadcast(_fit(sample.mapInArrow(read, "cues array<string>, toxic int")))
@@ -223,7 +228,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
         chances, rest = sent.value
         reader = Reader(model.value, chances)
         for batch in batches:
-            scores = [1 - (1 - rest) * prod(1 - chances[c] for c in reader.cues(t.decode("utf-8", "replace"))) for t in batch.column(1).to_pylist()]
+            scores = [1 - (1 - rest) * prod(1 - chances[c] for c in reader.cues(t.decode("utf-8", "replace"))) for t in each(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return rows.mapInArrow(score, "doc_id long, score double")
