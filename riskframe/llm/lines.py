@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.sizing import broadcast_if_small
 from riskframe.llm.common import stored, table
 
 SIMILARITY = 0.8
 #: Words are counted in so many cells (a power of two) to order them by rarity.
 CELL_BITS = 16
+#: So many lines with a prefix word are held against their first before all are joined.
+FAMILY = 16
+#: Rows of first lines that are sent to every task, at most; more are joined by shuffle.
+MAX_HEADS = 500_000
 LOW_BITS = 63 - CELL_BITS
 
 
@@ -53,35 +58,81 @@ def _place(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]
     return known.select("id", F.posexplode("lines").alias("pos", "line")).where(F.trim("line") != "").select(place.cast(kind).alias("place"), F.trim("line").alias("line")), span
 
 
-def _near(lines: DataFrame) -> DataFrame:
-    """``place, first``: distinct lines that nearly repeat an earlier one."""
-    ranks = _rarity(lines)
+def _maybe(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` with ``maybe``: false only where ``place`` is surely not among ``places``.
+
+    The places become a bit map of 2^23 bits, at most 1 MB however many they are, which is
+    why it can be sent to every task.
+    """
+    spot = F.pmod(F.xxhash64("place"), F.lit(1 << 23)) + 1
+    bits = places.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("map"))
+    at = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("map", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(F.lit(1))
+    marked = rows.join(F.broadcast(bits), F.bitmap_bucket_number(spot) == F.col("part"), "left")
+    return marked.withColumn("maybe", F.coalesce(bit == 1, F.lit(False))).drop("part", "map")
+
+
+def _only(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` at one of ``places``; few others are shuffled."""
+    # Not a semi join: that would be moved before the bit map and shuffle all rows.
+    return _maybe(rows, places).where("maybe").drop("maybe").join(places.distinct(), "place")
+
+
+def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` at none of ``places``; only those that may be there are shuffled."""
+    marked = _maybe(rows, places)
+    found = marked.where("maybe").drop("maybe").join(places.distinct().withColumn("found", F.lit(1)), "place", "left")
+    return marked.where("not maybe").drop("maybe").unionByName(found.where("found is null").drop("found"))
+
+
+def _index(lines: DataFrame, ranks: Column) -> DataFrame:
+    """``word, pos, place, size, bits`` for the prefix of each line."""
     mask = (1 << LOW_BITS) - 1
-    ranked = F.sort_array(F.transform(_words("line"), lambda w: F.shiftleft(F.get(F.col("ranks"), _cell(w)), LOW_BITS).bitwiseOR(w.bitwiseAND(F.lit(mask)))))
-    sets = lines.withColumn("ranks", ranks).select("place", ranked.alias("words")).withColumn("size", F.size("words"))
-    prefix = F.col("size") - F.ceil(SIMILARITY * F.col("size")).cast("int") + 1
+    ranked = F.transform(_words("line"), lambda w: F.shiftleft(F.get(ranks, _cell(w)), LOW_BITS).bitwiseOR(w.bitwiseAND(F.lit(mask))))
+    sets = lines.select("place", F.sort_array(ranked).alias("words")).withColumn("size", F.size("words"))
+    prefix = F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-9).cast("int") + 1
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda b, w: b.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    index = sets.select("place", "size", parity.alias("bits"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("pos", "word"))
-    later, earlier = index.alias("x"), index.alias("y")
+    return sets.select("place", "size", parity.alias("bits"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("pos", "word"))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``place, first`` of lines that share a prefix word and may be similar enough."""
     both = F.col("x.size") + F.col("y.size")
     # Overlap that the similarity asks for, and the words that may then differ.
     needed = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     room = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
-    pairs = later.join(
-        earlier,
+    return later.alias("x").join(
+        earlier.alias("y"),
         (F.col("x.word") == F.col("y.word")) & (F.col("x.place") > F.col("y.place"))
         & (F.least("x.size", "y.size") >= SIMILARITY * F.greatest("x.size", "y.size") - 1e-9)
         & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= both - 2 * needed) & (room >= needed),
     ).select(F.col("x.place").alias("place"), F.col("y.place").alias("first")).distinct()
+
+
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs whose lines are similar enough, word by word; each line with its first match."""
     pairs = stored(pairs, "line-pairs")
-    text = lines.select("place", "line")
-    told = (
-        pairs.join(text, "place").withColumnRenamed("line", "own")
-        .join(text.select(F.col("place").alias("first"), F.col("line").alias("other")), "first")
-    )
-    shared = F.size(F.array_intersect(_words("own"), _words("other")))
-    similarity = shared / (F.size(_words("own")) + F.size(_words("other")) - shared)
-    return told.where(similarity >= SIMILARITY - 1e-9).groupBy("place").agg(F.min("first").alias("first"))
+    text = stored(_only(lines, pairs.select("place").unionByName(pairs.select(F.col("first").alias("place"))).distinct()), "line-texts")
+    told = pairs.join(text.withColumnRenamed("line", "own"), "place").join(text.select(F.col("place").alias("first"), F.col("line").alias("other")), "first")
+    told = told.select("place", "first", _words("own").alias("own"), _words("other").alias("other"))
+    shared = F.size(F.array_intersect("own", "other"))
+    similar = told.where(shared >= (SIMILARITY - 1e-9) * (F.size("own") + F.size("other") - shared))
+    return stored(similar.groupBy("place").agg(F.min("first").alias("first")), "similar-lines")
+
+
+def _near(lines: DataFrame) -> DataFrame:
+    """``place, first``: distinct lines that nearly repeat an earlier one.
+
+    Where many lines share a prefix word, they are first held against the earliest of them
+    alone. That settles families of near copies in one step for each line; only lines still
+    without a match are joined with all others.
+    """
+    index = stored(_index(lines, _rarity(lines)), "line-index")
+    heads = index.groupBy("word").agg(F.count("*").alias("n"), F.min("place").alias("place")).where(F.col("n") >= FAMILY).drop("n")
+    heads = stored(index.join(heads, ["word", "place"]), "line-heads")
+    settled = _similar(_candidates(index, broadcast_if_small(heads, MAX_HEADS)), lines)
+    return settled.unionByName(_similar(_candidates(_without(index, settled.select("place")), index), lines))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,12 +144,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without an id are left out. Rows that repeat an id and its text count once.
     """
     lines, span = _place(docs, id_col, text_col)
-    key = F.struct(F.xxhash64(F.lower("line")).alias("a"), F.xxhash64(F.lower("line"), F.lit(1)).alias("b"))
-    keyed = lines.select("place", "line", key.alias("key"))
-    distinct = stored(keyed.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first")).select("key", "first.*"), "distinct-lines")
-    same = keyed.select("place", "key").distinct().join(distinct.select("key", F.col("place").alias("first")), "key").where("place > first").select("place", "first")
-    near = _near(distinct)
-    found = same.unionByName(near)
+    keyed = lines.select("place", F.xxhash64(F.lower("line")).alias("a"), F.xxhash64(F.lower("line"), F.lit(1)).alias("b"))
+    firsts = keyed.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    same = stored(keyed.join(firsts, ["a", "b"]).where("place > first").select("place", "first").distinct(), "same-lines")
+    found = same.unionByName(_near(_without(lines, same.select("place"))))
     return found.select(*(
         column for c, prefix in (("place", ""), ("first", "first_")) for column in (
             F.expr(f"({c} - pmod({c}, {span})) div {span}").cast("long").alias(f"{prefix}doc_id"),
