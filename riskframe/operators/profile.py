@@ -24,7 +24,6 @@ USER_COLUMNS = [
 AGGREGATE_COLUMNS = ["transaction_count", "mean_transaction_period", "total_amount_usd", "median_amount_usd"]
 PROFILE_COLUMNS = USER_COLUMNS + ["country_name"] + AGGREGATE_COLUMNS
 
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def user_transaction_count(transactions: DataFrame) -> DataFrame:
@@ -44,9 +43,11 @@ def user_median_usd(imputed: DataFrame) -> DataFrame:
     return users.join(med, "user_id", "left")
 
 
-def _period_expr(n: str, first: str, last: str) -> F.Column:
-    span = F.expr(f"timestampdiff(MICROSECOND, {first}, {last})")
-    return F.when(F.col(n) > 1, F.floor(span / ((F.col(n) - 1) * F.lit(MICROS_PER_HOUR)))).cast("bigint")
+def period_expr(n: str, first: str, last: str) -> F.Column:
+    # Two whole divisions instead of one by a product, which overflows for billions of payments.
+    # The difference of two zoneless times is an interval, whatever the session's time zone.
+    hours = F.expr(f"bigint(extract(DAY FROM ({last} - {first}))) * 24 + extract(HOUR FROM ({last} - {first}))")
+    return F.when(F.col(n) > 1, F.call_function("div", hours, F.col(n) - 1)).cast("bigint")
 
 
 def mean_transaction_period(transactions: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def mean_transaction_period(transactions: DataFrame) -> DataFrame:
     agg = transactions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("created_date").alias("_first"), F.max("created_date").alias("_last")
     )
-    return agg.select("user_id", _period_expr("_n", "_first", "_last").alias("mean_transaction_period"))
+    return agg.select("user_id", period_expr("_n", "_first", "_last").alias("mean_transaction_period"))
 
 
 def transaction_gaps(transactions: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def user_aggregates(imputed: DataFrame, hot_threshold: int = HOT_THRESHOLD) -> D
     agg = agg.select(
         "user_id",
         "transaction_count",
-        _period_expr("_n", "_first", "_last").alias("mean_transaction_period"),
+        period_expr("_n", "_first", "_last").alias("mean_transaction_period"),
         "total_amount_usd",
         "median_amount_usd",
     )
@@ -200,9 +201,9 @@ def payment_velocity(imputed: DataFrame, hours: int = 24) -> DataFrame:
     Velocity depends only on (account, time), so it is computed per distinct
     pair and joined back to the payments.
     """
-    span = hours * 3600
     rows = imputed.select("id", "user_id", "created_date", "amount_usd").withColumn(
-        "_hour", F.date_trunc("hour", "created_date")
+        # A number, because truncating to an instant would depend on the session's time zone.
+        "_hour", F.datediff(F.to_date("created_date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("created_date")
     )
     usd = F.coalesce(F.col("amount_usd"), F.lit(0.0))
     # Own hour, up to and including t.
@@ -213,14 +214,14 @@ def payment_velocity(imputed: DataFrame, hours: int = 24) -> DataFrame:
     )
     # Whole hours strictly between the first and the own hour.
     hourly = rows.groupBy("user_id", "_hour").agg(F.count(F.lit(1)).alias("_n"), F.sum(usd).alias("_u"))
-    w_full = Window.partitionBy("user_id").orderBy(F.col("_hour").cast("timestamp").cast("long")).rangeBetween(-(span - 3600), -3600)
+    w_full = Window.partitionBy("user_id").orderBy("_hour").rangeBetween(-(hours - 1), -1)
     full = hourly.select(
         "user_id", "_hour", F.coalesce(F.sum("_n").over(w_full), F.lit(0)).alias("_n_full"), F.coalesce(F.sum("_u").over(w_full), F.lit(0.0)).alias("_u_full")
     )
     # Partial first hour: payments at or after t - hours within that hour.
     start = F.col("created_date") - F.expr(f"INTERVAL {hours} HOURS")
     probes = current.select(
-        "user_id", F.date_trunc("hour", start).alias("_bucket"), start.alias("_ts"), F.lit(True).alias("_probe"),
+        "user_id", (F.col("_hour") - hours).alias("_bucket"), start.alias("_ts"), F.lit(True).alias("_probe"),
         F.lit(0.0).alias("_usd"), F.col("created_date").alias("_t"),
     )
     real = rows.select(

@@ -104,4 +104,4 @@ BY_NAME = {t.name: t for t in SOURCE_TABLES}
 # A UUID: 32 hex digits of any case, optionally hyphenated 8-4-4-4-12 and
 # optionally wrapped in braces, with nothing else around it.
 UUID_BODY = r"([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})"
-UUID_REGEX = rf"^(\{{{UUID_BODY}\}}|{UUID_BODY})$"
+UUID_REGEX = rf"\A(\{{{UUID_BODY}\}}|{UUID_BODY})\z"

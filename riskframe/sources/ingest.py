@@ -9,6 +9,7 @@ is NULL; texts such as ``NA`` stay as they are.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,17 @@ def read_raw_csv(spark: SparkSession, path: str, table: Table, options: dict | N
     Header names may differ from the declaration in case and order; columns
     the declaration does not know are ignored and missing ones are NULL.
     """
-    raw = spark.read.options(**{**CSV_OPTIONS, **(options or {})}).csv(path)
+    settings = {**CSV_OPTIONS, **(options or {})}
+    # Spark takes one header for all files it reads together, so files are grouped by theirs.
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("head")).groupBy("head").agg(F.collect_list("file").alias("files")).collect()
+    if len(heads) < 2:
+        return _declared(spark.read.options(**settings).csv(path), table)
+    parts = [_declared(spark.read.options(**settings).csv(row["files"]), table) for row in sorted(heads, key=lambda r: r["head"])]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _declared(raw: DataFrame, table: Table) -> DataFrame:
     by_lower = {c.lower(): c for c in raw.columns}
     cols = []
     for c in table.columns:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,3 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None where nothing is stored yet. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -22,7 +22,8 @@ STREAM_COLUMNS = [
 
 
 def payment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TRANSACTIONS.schema)
+    # By default, files dated a week before the newest one seen would never be read.
+    reader = spark.readStream.schema(TRANSACTIONS.schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)

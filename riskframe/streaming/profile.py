@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.enrich import impute_amount_usd
-from riskframe.operators.profile import MICROS_PER_HOUR
+from riskframe.operators.profile import period_expr
 from riskframe.operators.quantiles import exact_quantiles
+from riskframe.sources.tables import read_if_present
 from riskframe.streaming.enrichment import payment_stream
 
 PROFILE_COLUMNS = ["user_id", "transaction_count", "total_amount_usd", "median_amount_usd", "mean_transaction_period"]
@@ -34,12 +35,8 @@ STATE_SCHEMA = (
 
 
 def _snapshot_epochs(spark: SparkSession, state_dir: str) -> list[int]:
-    path = os.path.join(state_dir, "profile")
-    try:
-        rows = spark.read.parquet(path).select("epoch").distinct().collect()
-    except Exception:  # no snapshot written yet
-        return []
-    return sorted(int(r["epoch"]) for r in rows)
+    table = read_if_present(spark, os.path.join(state_dir, "profile"))
+    return sorted(int(r["epoch"]) for r in table.select("epoch").distinct().collect()) if table else []
 
 
 def _update(spark: SparkSession, batch: DataFrame, epoch_id: int, state_dir: str) -> None:
@@ -107,8 +104,7 @@ def read_profile(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], "user_id string, transaction_count bigint, total_amount_usd double, "
                                          "median_amount_usd double, mean_transaction_period bigint")
     snap = spark.read.parquet(os.path.join(state_dir, "profile")).where(F.col("epoch") == epochs[-1])
-    span = F.expr("timestampdiff(MICROSECOND, first_ts, last_ts)")
-    period = F.when(F.col("n_rows") > 1, F.floor(span / ((F.col("n_rows") - 1) * F.lit(MICROS_PER_HOUR)))).cast("bigint")
+    period = period_expr("n_rows", "first_ts", "last_ts")
     return snap.select(
         "user_id",
         "transaction_count",

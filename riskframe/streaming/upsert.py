@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.enrich import TRANSACTION_COLUMNS
+from riskframe.sources.tables import read_if_present
 
 
 def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -24,10 +25,8 @@ def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, target: str) -> list[int]:
-    try:
-        return sorted(int(r["version"]) for r in spark.read.parquet(target).select("version").distinct().collect())
-    except Exception:  # an empty target has no version yet
-        return []
+    table = read_if_present(spark, target)
+    return sorted(int(r["version"]) for r in table.select("version").distinct().collect()) if table else []
 
 
 def current(spark: SparkSession, target: str) -> DataFrame | None:
