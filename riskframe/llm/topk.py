@@ -127,9 +127,11 @@ def top_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id", v
         rows.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id").mapInArrow(_blocks(ITEM_ROWS), BLOCK),
         "vector-blocks",
     )
-    queries = (
+    # Stored, because the ranges are drawn from a sample and would cut other blocks each time.
+    queries = stored(
         rows.where(is_query).repartitionByRange(F.desc("length"), "id").mapInArrow(_blocks(QUERY_ROWS), BLOCK)
-        .select(F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.col("width").alias("q_width"))
+        .select(F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.col("width").alias("q_width")),
+        "query-blocks",
     )
     found = "query_id long, vec_id long, score long"
     # One block of at most ITEM_ROWS vectors is sent to all queries.
