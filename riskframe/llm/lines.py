@@ -5,6 +5,9 @@ rare to frequent. Two sets with a Jaccard similarity of 0.8 share a word among t
 fifth of each, so only those prefix words are joined. Length, position and a 64-bit
 parity map of the words rule out pairs inside the join; the rest are compared word by
 word. All steps are DataFrame functions.
+
+Arrays are exploded with the outer variants, though none is empty: for the others Spark
+adds a filter on the array's size, which would compute each array a second time.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def _cell(word: Column) -> Column:
 
 def _rarity(lines: DataFrame) -> Column:
     """An array with the rank of each cell, the rarest words' cell first; its size is fixed."""
-    counted = lines.select(F.explode(F.split(F.lower("line"), " ")).alias("word")).groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    counted = lines.select(F.explode_outer(F.split(F.lower("line"), " ")).alias("word")).groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
     counts = {r["cell"]: r["count"] for r in counted.collect()}
     order = sorted(range(1 << CELL_BITS), key=lambda c: (counts.get(c, 0), c))
     ranks = [0] * len(order)
@@ -55,7 +58,7 @@ def _place(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]
     span = 1 << int(most["lines"] or 1).bit_length()
     kind = "long" if int(most["id"] or 0) * span < 1 << 62 else "decimal(38,0)"
     place = F.col("id").cast(kind) * F.lit(span).cast(kind) + F.col("pos").cast(kind)
-    return known.select("id", F.posexplode("lines").alias("pos", "line")).where(F.trim("line") != "").select(place.cast(kind).alias("place"), F.trim("line").alias("line")), span
+    return known.select("id", F.posexplode_outer("lines").alias("pos", "line")).where(F.trim("line") != "").select(place.cast(kind).alias("place"), F.trim("line").alias("line")), span
 
 
 def _maybe(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -90,10 +93,12 @@ def _index(lines: DataFrame, ranks: Column) -> DataFrame:
     """``word, pos, place, size, bits`` for the prefix of each line."""
     mask = (1 << LOW_BITS) - 1
     ranked = F.transform(_words("line"), lambda w: F.shiftleft(F.get(ranks, _cell(w)), LOW_BITS).bitwiseOR(w.bitwiseAND(F.lit(mask))))
-    sets = lines.select("place", F.sort_array(ranked).alias("words")).withColumn("size", F.size("words"))
-    prefix = F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-9).cast("int") + 1
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda b, w: b.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    return sets.select("place", "size", parity.alias("bits"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("pos", "word"))
+    size = F.size("words")
+    prefix = F.slice("words", F.lit(1), size - F.ceil(SIMILARITY * size - 1e-9).cast("int") + 1)
+    # What stands beside a generator is computed for each of its rows, so the figures come first.
+    sets = lines.select("place", F.sort_array(ranked).alias("words")).select("place", size.alias("size"), parity.alias("bits"), prefix.alias("prefix"))
+    return sets.select("place", "size", "bits", F.posexplode_outer("prefix").alias("pos", "word"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
