@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import enrich, profile
+from riskframe.operators import audit, enrich, profile
 from riskframe.plans.inputs import enriched_transactions, imputed_transactions, tables
 from riskframe.session import ensure_checkpoint_dir
 
@@ -156,11 +156,15 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.category_frequencies(enriched_transactions(spark, data_dir))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    # For tables read more than once: sums of doubles may differ in the last digit
+    # between evaluations, so that bounds found in one need not hold in the next.
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The profile is read twice (for the 99th percentile, then for the rows):
-    # checkpoint it once to the shared folder instead of recomputing it.
-    ensure_checkpoint_dir(spark)
-    prof = user_profile(spark, data_dir).checkpoint()
+    prof = _checkpointed(user_profile(spark, data_dir))
     return explore.trim_outliers(prof, explore.quantile_value(prof))
 
 
@@ -198,7 +202,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.class_pair_grid(complete_cases(spark, data_dir))
+    return explore.class_pair_grid(_checkpointed(complete_cases(spark, data_dir)))
 
 
 def top_categories_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +215,7 @@ def top_categories_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_usd_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.total_usd_quantile(user_profile(spark, data_dir))
+    return explore.total_usd_quantile(_checkpointed(user_profile(spark, data_dir)))
 
 
 def total_usd_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +259,16 @@ def impute_from_rate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.impute_from_rate_pages(t, cd, dedupe_fx_rates(spark, data_dir)).select("id", "amount_usd", "imputed")
 
 
+def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cd, fx = tables(spark, data_dir, "transactions", "currency_details", "fx_rates")
+    return audit.imputation_audit(t, cd, {"fx_rates": enrich.monthly_rates(fx), "rate_pages": dedupe_fx_rates(spark, data_dir)})
+
+
+def fraud_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    u, f = tables(spark, data_dir, "users", "fraudsters")
+    return audit.fraud_label_audit(imputed_transactions(spark, data_dir), u, f)
+
+
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [ingest.constraint_check(tables(spark, data_dir, t.name)[0], t) for t in schemas.SOURCE_TABLES]
     out = parts[0]
