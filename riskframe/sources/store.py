@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.features import FIXED_FEATURES, Vocabulary
+from riskframe.session import work_dir
 
 LABEL = "is_fraudster"
 
@@ -23,20 +24,24 @@ class RepeatedUserId(ValueError):
     """A feature or label table would hold the same user id twice."""
 
 
-def assert_unique_user_id(df: DataFrame, name: str) -> None:
+def assert_unique_user_id(df: DataFrame) -> None:
     repeated = df.groupBy("user_id").count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
-        raise RepeatedUserId(f"{name}: user_id {repeated[0]['user_id']!r} occurs more than once")
+        raise RepeatedUserId(f"user_id {repeated[0]['user_id']!r} occurs more than once")
 
 
 def write_feature_store(rows: DataFrame, path: str) -> None:
-    """Replace ``path/features`` and ``path/labels`` with the given rows."""
-    features = rows.drop(LABEL)
-    labels = rows.select("user_id", LABEL)
-    assert_unique_user_id(features, "features")
-    assert_unique_user_id(labels, "labels")
-    features.sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "features"))
-    labels.sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "labels"))
+    """Replace ``path/features`` and ``path/labels`` with the given rows.
+
+    The rows are computed once, into a work folder; the check and both tables read them there.
+    """
+    spark = rows.sparkSession
+    staged = work_dir(spark, "feature-rows")
+    rows.write.parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
+    assert_unique_user_id(rows)
+    rows.drop(LABEL).sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "features"))
+    rows.select("user_id", LABEL).sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "labels"))
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
