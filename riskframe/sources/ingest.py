@@ -121,14 +121,14 @@ def validate(text: DataFrame, table: Table) -> DataFrame:
     """Typed, normalised rows with ``_rule``: the first rule a row breaks, or NULL.
 
     UUID columns are checked on the raw text and stored lower-case and
-    hyphenated; identical rows (after normalising) are kept once; a key
+    hyphenated, or as they came where malformed; identical rows (after normalising) are kept once; a key
     carried by differing rows rejects all of them.
     """
     typed_cols = []
     broken = []
     for c in table.columns:
         raw = F.col(c.name)
-        value = normalise_uuid(raw) if c.uuid else raw.try_cast(c.dtype)
+        value = F.coalesce(normalise_uuid(raw), raw) if c.uuid else raw.try_cast(c.dtype)
         typed_cols.append(value.alias(c.name))
         if not c.nullable:
             broken.append((raw.isNull(), "not_null"))

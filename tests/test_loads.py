@@ -65,3 +65,9 @@ def test_constraint_report_counts(spark):
     ).select("ccy", F.lit(2).alias("exponent"), F.lit(None).cast("boolean").alias("is_crypto"))
     rep = {(r["column_name"], r["rule"]): r["violations"] for r in ingest.constraint_check(df, schemas.CURRENCY_DETAILS).collect()}
     assert rep[("ccy", "unique")] == 2 and rep[("is_crypto", "not_null")] == 3 and rep[("ccy", "max_length")] == 0
+
+
+def test_malformed_ids_stay_readable(spark):
+    # Made-up ids that are no UUIDs.
+    rows = spark.createDataFrame([("bad-one",), ("bad-two",)], "user_id string")
+    assert sorted(tuple(r) for r in ingest.validate(rows, schemas.FRAUDSTERS).collect()) == [("bad-one", "uuid"), ("bad-two", "uuid")]
