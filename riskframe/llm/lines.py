@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.sizing import broadcast_if_small
+from riskframe.functions.sizing import broadcast_if_small, row_count_at_most
 from riskframe.llm.common import stored, table
 
 SIMILARITY = 0.8
@@ -23,29 +23,40 @@ SIMILARITY = 0.8
 CELL_BITS = 16
 #: So many lines with a prefix word are held against their first before all are joined.
 FAMILY = 16
-#: Rows of first lines that are sent to every task, at most; more are joined by shuffle.
-MAX_HEADS = 500_000
-LOW_BITS = 63 - CELL_BITS
+#: Rows of first lines, and places of lines, that are sent to every task, at most.
+MAX_HEADS, MAX_PLACES = 500_000, 2_000_000
+LOW_BITS = 64 - CELL_BITS
+
+
+def _tokens(line: str) -> Column:
+    return F.array_remove(F.split(F.lower(F.col(line)), " "), "")
 
 
 def _words(line: str) -> Column:
     """64-bit hashes of the distinct lower-case words of a line."""
-    return F.array_distinct(F.transform(F.filter(F.split(F.lower(F.col(line)), " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(_tokens(line), lambda w: F.xxhash64(w)))
+
 
+def _numbers(values: list[int]) -> Column:
+    """A constant array."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
-def _cell(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 64 - CELL_BITS).cast("int")
 
+def _rarity(docs: DataFrame, text_col: str) -> Column:
+    """An array that ranks words: ``word ^ array[cell of the word]`` sorts rare words first.
 
-def _rarity(lines: DataFrame) -> Column:
-    """An array with the rank of each cell, the rarest words' cell first; its size is fixed."""
-    counted = lines.select(F.explode_outer(F.split(F.lower("line"), " ")).alias("word")).groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    A word's cell is the first 16 bits of its hash. They are replaced by the cell's rank,
+    so different words stay different. The array's size is fixed.
+    """
+    words = F.explode(F.split(F.replace(F.lower(F.col(text_col)), F.lit("\n"), F.lit(" ")), " "))
+    counted = docs.select(words.alias("word")).groupBy(F.shiftrightunsigned(F.xxhash64("word"), LOW_BITS).alias("cell")).count()
     counts = {r["cell"]: r["count"] for r in counted.collect()}
-    order = sorted(range(1 << CELL_BITS), key=lambda c: (counts.get(c, 0), c))
-    ranks = [0] * len(order)
-    for rank, cell in enumerate(order):
-        ranks[cell] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
+    change = [0] * (1 << CELL_BITS)
+    for rank, cell in enumerate(sorted(range(len(change)), key=lambda c: (counts.get(c, 0), c))):
+        # Longs are signed, so the lowest rank has the sign bit.
+        swap = cell ^ rank ^ len(change) // 2
+        change[cell] = (swap - len(change) if swap >= len(change) // 2 else swap) << LOW_BITS
+    return _numbers(change)
 
 
 def _place(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
@@ -53,8 +64,10 @@ def _place(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]
 
     ``place`` orders lines by document id and line number. It is a long where that fits.
     """
-    known = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
-    most = known.agg(F.max(F.size("lines")).alias("lines"), F.max(F.abs(F.col("id").cast("decimal(20,0)"))).alias("id")).first()
+    known = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # A text has no more lines than bytes and one, which is known without splitting it.
+    known = known.select("id", F.split("text", "\n").alias("lines"), (F.octet_length("text") + 1).alias("size"))
+    most = known.agg(F.max("size").alias("lines"), F.max(F.abs(F.col("id").cast("decimal(20,0)"))).alias("id")).first()
     span = 1 << int(most["lines"] or 1).bit_length()
     kind = "long" if int(most["id"] or 0) * span < 1 << 62 else "decimal(38,0)"
     place = F.col("id").cast(kind) * F.lit(span).cast(kind) + F.col("pos").cast(kind)
@@ -78,22 +91,26 @@ def _maybe(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 def _only(rows: DataFrame, places: DataFrame) -> DataFrame:
     """``rows`` at one of ``places``; few others are shuffled."""
+    if row_count_at_most(places, MAX_PLACES):
+        return rows.join(F.broadcast(places), "place", "left_semi")
     # Not a semi join: that would be moved before the bit map and shuffle all rows.
     return _maybe(rows, places).where("maybe").drop("maybe").join(places.distinct(), "place")
 
 
 def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
     """``rows`` at none of ``places``; only those that may be there are shuffled."""
+    if row_count_at_most(places, MAX_PLACES):
+        return rows.join(F.broadcast(places), "place", "left_anti")
     marked = _maybe(rows, places)
     found = marked.where("maybe").drop("maybe").join(places.distinct().withColumn("found", F.lit(1)), "place", "left")
     return marked.where("not maybe").drop("maybe").unionByName(found.where("found is null").drop("found"))
 
 
-def _index(lines: DataFrame, ranks: Column) -> DataFrame:
+def _index(lines: DataFrame, rarity: Column) -> DataFrame:
     """``word, pos, place, size, bits`` for the prefix of each line."""
-    mask = (1 << LOW_BITS) - 1
-    ranked = F.transform(_words("line"), lambda w: F.shiftleft(F.get(ranks, _cell(w)), LOW_BITS).bitwiseOR(w.bitwiseAND(F.lit(mask))))
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda b, w: b.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    ranked = F.transform(_words("line"), lambda w: w.bitwiseXOR(rarity[F.shiftrightunsigned(w, LOW_BITS)]))
+    bit = _numbers([1 << k for k in range(63)] + [-1 << 63])
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda b, w: b.bitwiseXOR(bit[w.bitwiseAND(F.lit(63))]))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(SIMILARITY * size - 1e-9).cast("int") + 1)
     # What stands beside a generator is computed for each of its rows, so the figures come first.
@@ -101,11 +118,15 @@ def _index(lines: DataFrame, ranks: Column) -> DataFrame:
     return sets.select("place", "size", "bits", F.posexplode_outer("prefix").alias("pos", "word"))
 
 
+def _needed(both: Column) -> Column:
+    """Words that two lines must share to be similar enough, given the sum of their sizes."""
+    return F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+
+
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """``place, first`` of lines that share a prefix word and may be similar enough."""
     both = F.col("x.size") + F.col("y.size")
-    # Overlap that the similarity asks for, and the words that may then differ.
-    needed = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    needed = _needed(both)
     room = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
     return later.alias("x").join(
         earlier.alias("y"),
@@ -118,24 +139,24 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs whose lines are similar enough, word by word; each line with its first match."""
     pairs = stored(pairs, "line-pairs")
-    text = stored(_only(lines, pairs.select("place").unionByName(pairs.select(F.col("first").alias("place"))).distinct()), "line-texts")
-    told = pairs.join(text.withColumnRenamed("line", "own"), "place").join(text.select(F.col("place").alias("first"), F.col("line").alias("other")), "first")
-    told = told.select("place", "first", _words("own").alias("own"), _words("other").alias("other"))
-    shared = F.size(F.array_intersect("own", "other"))
-    similar = told.where(shared >= (SIMILARITY - 1e-9) * (F.size("own") + F.size("other") - shared))
+    places = stored(pairs.select("place").unionByName(pairs.select(F.col("first").alias("place"))).distinct(), "pair-places")
+    # Stored, so that a line's words are hashed once and not for each of its pairs.
+    words = stored(_only(lines, places).select("place", _words("line").alias("own")), "line-words")
+    told = pairs.join(words, "place").join(words.select(F.col("place").alias("first"), F.col("own").alias("other")), "first")
+    similar = told.where(F.size(F.array_intersect("own", "other")) >= _needed(F.size("own") + F.size("other")))
     return stored(similar.groupBy("place").agg(F.min("first").alias("first")), "similar-lines")
 
 
-def _near(lines: DataFrame) -> DataFrame:
-    """``place, first``: distinct lines that nearly repeat an earlier one.
+def _near(lines: DataFrame, same: DataFrame, rarity: Column) -> DataFrame:
+    """``place, first``: lines, but for those at the places ``same``, that nearly repeat an earlier one.
 
     Where many lines share a prefix word, they are first held against the earliest of them
     alone. That settles families of near copies in one step for each line; only lines still
     without a match are joined with all others.
     """
-    index = stored(_index(lines, _rarity(lines)), "line-index")
+    index = stored(_index(_without(lines, same), rarity), "line-index")
     heads = index.groupBy("word").agg(F.count("*").alias("n"), F.min("place").alias("place")).where(F.col("n") >= FAMILY).drop("n")
-    heads = stored(index.join(heads, ["word", "place"]), "line-heads")
+    heads = stored(index.join(broadcast_if_small(stored(heads, "line-families"), MAX_HEADS), ["word", "place"]), "line-heads")
     settled = _similar(_candidates(index, broadcast_if_small(heads, MAX_HEADS)), lines)
     return settled.unionByName(_similar(_candidates(_without(index, settled.select("place")), index), lines))
 
@@ -149,10 +170,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without an id are left out. Rows that repeat an id and its text count once.
     """
     lines, span = _place(docs, id_col, text_col)
-    keyed = lines.select("place", F.xxhash64(F.lower("line")).alias("a"), F.xxhash64(F.lower("line"), F.lit(1)).alias("b"))
+    keyed = stored(lines.select("place", F.xxhash64(F.lower("line")).alias("a"), F.xxhash64(F.lower("line"), F.lit(1)).alias("b")), "line-keys")
     firsts = keyed.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     same = stored(keyed.join(firsts, ["a", "b"]).where("place > first").select("place", "first").distinct(), "same-lines")
-    found = same.unionByName(_near(_without(lines, same.select("place"))))
+    found = same.unionByName(_near(lines, same.select("place"), _rarity(docs, text_col)))
     return found.select(*(
         column for c, prefix in (("place", ""), ("first", "first_")) for column in (
             F.expr(f"({c} - pmod({c}, {span})) div {span}").cast("long").alias(f"{prefix}doc_id"),

@@ -85,7 +85,9 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
-def test_repeated_lines_equal_all_pairs(spark):
+@pytest.mark.parametrize("most", [2_000_000, -1], ids=["places sent", "places shuffled"])
+def test_repeated_lines_equal_all_pairs(spark, monkeypatch, most):
+    monkeypatch.setattr(lines, "MAX_PLACES", most)
     rng = random.Random(4)
     stock = [words(rng, n) for n in (1, 2, 4, 5, 9, 20, 50)]
     texts = []
