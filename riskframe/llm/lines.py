@@ -106,15 +106,23 @@ def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
     return marked.where("not maybe").drop("maybe").unionByName(found.where("found is null").drop("found"))
 
 
+def _ordered(line: str, rarity: Column) -> Column:
+    """A line's distinct words from rare to frequent, as numbers."""
+    return F.sort_array(F.transform(_words(line), lambda w: w.bitwiseXOR(rarity[F.shiftrightunsigned(w, LOW_BITS)])))
+
+
+def _prefix(words: str) -> Column:
+    """The rarest words, of which two lines share one if they are similar enough."""
+    size = F.size(words)
+    return F.slice(words, F.lit(1), size - F.ceil(SIMILARITY * size - 1e-9).cast("int") + 1)
+
+
 def _index(lines: DataFrame, rarity: Column) -> DataFrame:
     """``word, pos, place, size, bits`` for the prefix of each line."""
-    ranked = F.transform(_words("line"), lambda w: w.bitwiseXOR(rarity[F.shiftrightunsigned(w, LOW_BITS)]))
     bit = _numbers([1 << k for k in range(63)] + [-1 << 63])
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda b, w: b.bitwiseXOR(bit[w.bitwiseAND(F.lit(63))]))
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(SIMILARITY * size - 1e-9).cast("int") + 1)
     # What stands beside a generator is computed for each of its rows, so the figures come first.
-    sets = lines.select("place", F.sort_array(ranked).alias("words")).select("place", size.alias("size"), parity.alias("bits"), prefix.alias("prefix"))
+    sets = lines.select("place", _ordered("line", rarity).alias("words")).select("place", F.size("words").alias("size"), parity.alias("bits"), _prefix("words").alias("prefix"))
     return sets.select("place", "size", "bits", F.posexplode_outer("prefix").alias("pos", "word"))
 
 
@@ -136,14 +144,28 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
     ).select(F.col("x.place").alias("place"), F.col("y.place").alias("first")).distinct()
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs whose lines are similar enough, word by word; each line with its first match."""
+def _joined(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``pairs`` with the columns ``n, own`` of the later line, and ``m, other`` of the first."""
+    first = lines.select(F.col("place").alias("first"), F.col("n").alias("m"), F.col("own").alias("other"))
+    return pairs.join(lines, "place").join(first, "first")
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
+    """The pairs whose lines are similar enough, word by word; each line with its first match.
+
+    Prefixes are compared before whole lines, which are several times as long. Up to where
+    the shorter reach ends, a word that only one prefix has is missing from the other line.
+    """
     pairs = stored(pairs, "line-pairs")
     places = stored(pairs.select("place").unionByName(pairs.select(F.col("first").alias("place"))).distinct(), "pair-places")
     # Stored, so that a line's words are hashed once and not for each of its pairs.
-    words = stored(_only(lines, places).select("place", _words("line").alias("own")), "line-words")
-    told = pairs.join(words, "place").join(words.select(F.col("place").alias("first"), F.col("own").alias("other")), "first")
-    similar = told.where(F.size(F.array_intersect("own", "other")) >= _needed(F.size("own") + F.size("other")))
+    words = stored(_only(lines, places).select("place", _ordered("line", rarity).alias("own")).select("place", F.size("own").alias("n"), "own"), "line-words")
+    both = F.col("n") + F.col("m")
+    reach = F.least(F.element_at("own", -1), F.element_at("other", -1))
+    alone = F.concat(F.array_except("own", "other"), F.array_except("other", "own"))
+    close = _joined(pairs, words.select("place", "n", _prefix("own").alias("own"))).select("place", "first", both.alias("both"), reach.alias("reach"), alone.alias("alone"))
+    close = close.where(F.size(F.filter("alone", lambda w: w <= F.col("reach"))) <= F.col("both") - 2 * _needed(F.col("both")))
+    similar = _joined(close.select("place", "first"), words).where(F.size(F.array_intersect("own", "other")) >= _needed(both))
     return stored(similar.groupBy("place").agg(F.min("first").alias("first")), "similar-lines")
 
 
@@ -157,8 +179,8 @@ def _near(lines: DataFrame, same: DataFrame, rarity: Column) -> DataFrame:
     index = stored(_index(_without(lines, same), rarity), "line-index")
     heads = index.groupBy("word").agg(F.count("*").alias("n"), F.min("place").alias("place")).where(F.col("n") >= FAMILY).drop("n")
     heads = stored(index.join(broadcast_if_small(stored(heads, "line-families"), MAX_HEADS), ["word", "place"]), "line-heads")
-    settled = _similar(_candidates(index, broadcast_if_small(heads, MAX_HEADS)), lines)
-    return settled.unionByName(_similar(_candidates(_without(index, settled.select("place")), index), lines))
+    settled = _similar(_candidates(index, broadcast_if_small(heads, MAX_HEADS)), lines, rarity)
+    return settled.unionByName(_similar(_candidates(_without(index, settled.select("place")), index), lines, rarity))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
