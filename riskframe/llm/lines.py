@@ -144,6 +144,12 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
     ).select(F.col("x.place").alias("place"), F.col("y.place").alias("first")).distinct()
 
 
+def _places(pairs: DataFrame) -> DataFrame:
+    """The places of both lines of each pair."""
+    both = pairs.select("place").unionByName(pairs.select(F.col("first").alias("place")))
+    return stored(both.distinct(), "pair-places")
+
+
 def _joined(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """``pairs`` with the columns ``n, own`` of the later line, and ``m, other`` of the first."""
     first = lines.select(F.col("place").alias("first"), F.col("n").alias("m"), F.col("own").alias("other"))
@@ -157,15 +163,14 @@ def _similar(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
     the shorter reach ends, a word that only one prefix has is missing from the other line.
     """
     pairs = stored(pairs, "line-pairs")
-    places = stored(pairs.select("place").unionByName(pairs.select(F.col("first").alias("place"))).distinct(), "pair-places")
     # Stored, so that a line's words are hashed once and not for each of its pairs.
-    words = stored(_only(lines, places).select("place", _ordered("line", rarity).alias("own")).select("place", F.size("own").alias("n"), "own"), "line-words")
+    words = stored(_only(lines, _places(pairs)).select("place", _ordered("line", rarity).alias("own")).select("place", F.size("own").alias("n"), "own"), "line-words")
     both = F.col("n") + F.col("m")
     reach = F.least(F.element_at("own", -1), F.element_at("other", -1))
     alone = F.concat(F.array_except("own", "other"), F.array_except("other", "own"))
     close = _joined(pairs, words.select("place", "n", _prefix("own").alias("own"))).select("place", "first", both.alias("both"), reach.alias("reach"), alone.alias("alone"))
-    close = close.where(F.size(F.filter("alone", lambda w: w <= F.col("reach"))) <= F.col("both") - 2 * _needed(F.col("both")))
-    similar = _joined(close.select("place", "first"), words).where(F.size(F.array_intersect("own", "other")) >= _needed(both))
+    close = stored(close.where(F.size(F.filter("alone", lambda w: w <= F.col("reach"))) <= F.col("both") - 2 * _needed(F.col("both"))).select("place", "first"), "close-pairs")
+    similar = _joined(close, _only(words, _places(close))).where(F.size(F.array_intersect("own", "other")) >= _needed(both))
     return stored(similar.groupBy("place").agg(F.min("first").alias("first")), "similar-lines")
 
 
