@@ -141,6 +141,18 @@ def test_shared_passages(spark):
         assert len(set(shared) & set(passage)) >= 55 and len(shared) < 66
 
 
+@pytest.mark.parametrize("gap", [20, 45, 90])
+def test_both_passages_of_a_pair_are_found(spark, gap):
+    rng = random.Random(gap)
+    one, two = words(rng, 60), words(rng, 60)
+    texts = [" ".join([*words(rng, 20), *one, *words(rng, gap + more), *two, *words(rng, 20)]) for more in (0, 3)]
+    got = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    held = [set(range(r.start_word, r.end_word)) for r in got]
+    second = 20 + 60 + gap + 3
+    assert set().union(*held) >= {*range(20, 80), *range(second, second + 60)}
+    assert all(r.similarity >= 0.8 for r in got)
+
+
 def test_surrogates_keep_format_and_are_consistent(spark):
     # Invented personal data.
     texts = [
