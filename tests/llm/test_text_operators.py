@@ -153,6 +153,17 @@ def test_both_passages_of_a_pair_are_found(spark, gap):
     assert all(r.similarity >= 0.8 for r in got)
 
 
+def test_partial_copies_do_not_hide_a_longer_passage(spark):
+    rng = random.Random(8)
+    passage = words(rng, 70)
+    texts = [" ".join([*words(rng, 40), *p, *words(rng, 40)]) for p in (passage, passage[:35], passage[35:], passage)]
+    got = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    assert [(r.doc_id, r.other_doc_id) for r in got] == [(3, 0)] and got[0].end_word - got[0].start_word >= 70
+    # The first document comes in a batch of its own.
+    frame = spark.createDataFrame([(0, texts[0])], "doc_id long, text string").union(spark.createDataFrame(list(enumerate(texts))[1:], "doc_id long, text string").coalesce(1))
+    assert {(r.doc_id, r.other_doc_id) for r in passages.shared_passages(frame).collect()} == {(3, 0)}
+
+
 def test_surrogates_keep_format_and_are_consistent(spark):
     # Invented personal data.
     texts = [
