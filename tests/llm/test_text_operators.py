@@ -164,6 +164,19 @@ def test_partial_copies_do_not_hide_a_longer_passage(spark):
     assert {(r.doc_id, r.other_doc_id) for r in passages.shared_passages(frame).collect()} == {(3, 0)}
 
 
+def test_passages_with_a_fifth_of_the_words_changed(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(200):
+        passage = words(rng, 50)
+        changed = list(passage)
+        for k in rng.sample(range(1, 49), 10):
+            changed[k] = "new" + words(rng, 1)[0]
+        texts += [" ".join([*words(rng, 60), *p, *words(rng, 60)]) for p in (passage, changed)]
+    got = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in got if r.doc_id - 1 == r.other_doc_id and r.doc_id % 2}) >= 190
+
+
 def test_surrogates_keep_format_and_are_consistent(spark):
     # Invented personal data.
     texts = [
