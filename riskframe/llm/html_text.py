@@ -50,44 +50,95 @@ NOISE, PLAIN, MAIN = 0, 1, 2
 MIN_PAGES, MIN_SPAN, MIN_FIXED = 3, 0.5, 0.5
 
 
-def _role(tag: str, attributes: str, above: int) -> int:
-    """Role of an element's text, given its parent's."""
-    if above == NOISE or tag in NOISE_TAGS:
-        return NOISE
+#: Marks of an element: it is noise by name, by its class words or as a form, or outside an article only.
+HARD, SOFT, FORM, OUTER = 1, 2, 3, 4
+
+
+def _marks(tag: str, attributes: str) -> tuple[int, bool]:
+    """Why an element may be noise, and whether it is an article."""
     words: set[str] = set()
     named = {}
     for name, value in ATTRIBUTE.findall(attributes):
         own = set(re.split(r"[^a-z]+", value.lower()))
         named[name.lower()] = own
         words |= own
-    if tag not in ("html", "body", "main") and (words & NOISE_WORDS or above != MAIN and (tag == "header" or words & OUTER_NOISE)):
-        return NOISE
-    if tag in ("article", "main") or "main" in named.get("role", ()) or "articlebody" in named.get("itemprop", ()):
-        return MAIN
-    return above
+    main = tag in ("article", "main") or "main" in named.get("role", ()) or "articlebody" in named.get("itemprop", ())
+    if tag in NOISE_TAGS:
+        return FORM if tag == "form" else HARD, main
+    if tag in ("html", "body", "main"):
+        return 0, main
+    return SOFT if words & NOISE_WORDS else OUTER if tag == "header" or words & OUTER_NOISE else 0, main
+
+
+def _roles(marked: list[tuple[int, int, bool]], sizes: list[int]) -> list[int]:
+    """Role of the text in each marked element, given as (parent, mark, is an article).
+
+    Class words and forms do not make noise of what holds the article: where an article
+    dropped for them has more text than all that is kept, it is taken back with what is
+    around it. The one with the least noise around it counts, so comments stay out.
+    """
+    free: set[int] = set()
+
+    def around(k: int) -> list[int]:
+        found = []
+        while k:
+            found.append(k)
+            k = marked[k][0]
+        return found
+
+    def roles() -> list[int]:
+        out = [PLAIN]
+        for k, (parent, mark, main) in enumerate(marked[1:], 1):
+            above = out[parent]
+            noise = mark in (HARD, SOFT, FORM) and k not in free or mark == OUTER and above != MAIN
+            out.append(NOISE if above == NOISE or noise else MAIN if main else above)
+        return out
+
+    def kept(out: list[int]) -> int:
+        return sum(n for n, r in zip(sizes, out) if r == MAIN) or sum(n for n, r in zip(sizes, out) if r == PLAIN)
+
+    if not any(mark in (SOFT, FORM) for _, mark, _ in marked):
+        return roles()
+    articles = [k for k, x in enumerate(marked) if x[2]]
+    free.update(a for k in articles for a in around(k) if marked[a][1] == FORM)
+    strict = roles()
+    lost = [k for k in articles or range(1, len(marked)) if strict[k] == NOISE and not any(marked[a][1] == HARD for a in around(k))]
+    if not lost or not articles and kept(strict):
+        return strict
+    if articles:
+        noise = {k: 2 * sum(marked[a][1] == SOFT for a in around(k)[1:]) + (marked[k][1] == SOFT) for k in lost}
+        least = min(noise.values())
+        lost = [k for k in lost if noise[k] == least]
+    else:
+        lost = [max(lost, key=sizes.__getitem__)]
+    free.update(a for k in lost for a in around(k))
+    taken = roles()
+    more = sum(n for n, a, b in zip(sizes, strict, taken) if b == MAIN != a)
+    return taken if not articles or more > kept(strict) else strict
 
 
 def blocks(html: str) -> list[tuple[int, str, str]]:
     """(role, path, text) of each text block in page order, white space collapsed."""
     found: list[tuple[int, str, str]] = []
-    stack: list[tuple[str, int, str]] = [("", PLAIN, "")]
+    marked: list[tuple[int, int, bool]] = [(0, 0, False)]
+    stack: list[tuple[str, int, str]] = [("", 0, "")]
     text: list[str] = []
-    role, path, at = PLAIN, "", 0
+    place, path, at = 0, "", 0
 
     def close() -> None:
         words = " ".join(unescape("".join(text)).split())
         if words:
-            found.append((role, path, words))
+            found.append((place, path, words))
         text.clear()
 
     def take(piece: str) -> None:
-        nonlocal role, path
+        nonlocal place, path
         if piece:
             now = stack[-1]
-            if now[1] != role and text:
+            if now[1] != place and text:
                 close()
             if not text or not "".join(text).strip():
-                role, path = now[1], now[2]
+                place, path = now[1], now[2]
             text.append(piece)
 
     while tag := TAG.search(html, at):
@@ -121,10 +172,19 @@ def blocks(html: str) -> list[tuple[int, str, str]]:
                 stack.pop()
         if name not in VOID:
             above = stack[-1]
-            stack.append((name, _role(name, attributes, above[1]), above[2] if name in INLINE else f"{above[2]}/{name}"))
+            own = above[1]
+            mark, main = _marks(name, attributes)
+            if mark or main and not (name in INLINE and marked[own][2]):
+                own = len(marked)
+                marked.append((above[1], mark, main))
+            stack.append((name, own, above[2] if name in INLINE else f"{above[2]}/{name}"))
     take(html[at:])
     close()
-    return found
+    sizes = [0] * len(marked)
+    for place, _, words in found:
+        sizes[place] += len(words)
+    roles = _roles(marked, sizes)
+    return [(roles[place], path, words) for place, path, words in found]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -209,6 +209,19 @@ def test_page_text_without_menus_and_comments(spark):
     assert got[12] == "Story 2" and got[20] == got[21] == ""
 
 
+def test_noise_words_around_the_article_do_not_empty_a_page():
+    # Invented pages.
+    story, other = "<p>" + "story " * 9 + "</p>", '<div class="comments"><article class="comment"><p>me too</p></article></div>'
+    for html in (
+        f'<article class="post comments-open">{story}{other}</article>',
+        f'<div class="with-sidebar"><article>{story}</article>{other}<div class="sidebar">links</div></div>',
+        f"<form><nav>Home</nav><main>{story}</main></form>",
+        f'<main><h1 class="promo">x</h1><div class="with-sidebar"><article>{story}</article></div>{other}</main>',
+        f'<form><div class="no-sidebar">{story}</div></form>',
+    ):
+        assert [t for role, _, t in html_text.blocks(html) if role != html_text.NOISE] == ["story " * 8 + "story"], html
+
+
 def test_top_products_equal_all_products(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(400, 8)) * rng.lognormal(size=(400, 1))
