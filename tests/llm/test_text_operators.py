@@ -193,6 +193,23 @@ def test_surrogates_keep_format_and_are_consistent(spark):
     assert first in pii.WOMEN and last.upper() == other != "SMITH"
 
 
+def test_names_are_followed_through_a_text(spark):
+    # Invented people and an invented token.
+    texts = ["John Smith called. Later Smith's wife met John; SMITH left.", 'TOKEN = "9233A8EC77B01F5D2C9A"', "Smith alone"]
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    first, last, again, given, loud = re.fullmatch(r"(\S+) (\w+) called\. Later (\w+)'s wife met (\S+); (\w+) left\.", got[0]).groups()
+    assert first == given != "John" and last == again != "Smith" and loud == last.upper()
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{20}"', got[1]) and got[1] != texts[1] and got[2] == texts[2]
+
+
+def test_given_names_keep_their_gender_when_texts_hold_them_all(spark):
+    names = spark.createDataFrame([(n,) for n in pii.WOMEN + pii.MEN], "entity string")
+    rows = pii.surrogates(names, "k").collect()
+    assert len({r.surrogate for r in rows}) == len(rows) == len(pii.WOMEN + pii.MEN)
+    for r in rows:
+        assert set(r.surrogate.split("-")) <= set(pii.WOMEN if r.entity in pii.WOMEN else pii.MEN)
+
+
 def test_surrogates_stay_distinct(spark):
     numbers = spark.range(2000).select(F.format_string("%03d-%02d-%04d", F.col("id") % 10, F.col("id") % 7, F.col("id")).alias("entity"))
     rows = pii.surrogates(numbers, "k").collect()
