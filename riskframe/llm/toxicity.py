@@ -140,11 +140,11 @@ class Reader:
         self.known: dict[str, tuple[str, ...]] = {}
 
     def _token(self, token: str) -> tuple[str, ...]:
-        # Signs at the end are punctuation; at the start they may stand for a letter.
-        core = token.rstrip(EDGES).lstrip(OPENING)
-        words = {core.strip(EDGES)}
-        if TRIPLE.search(core) or not core.isalpha() and (DISGUISED.search(core) or SPACED.fullmatch(core)):
-            words.update(restore(core, self.model).split())
+        # Signs at the end may be punctuation or stand for letters, so each reading is tried.
+        words = {token.strip(EDGES)}
+        for core in {token.rstrip(OPENING + signs).lstrip(OPENING) for signs in ("", "!", "!|", "!|$")}:
+            if TRIPLE.search(core) or not core.isalpha() and (DISGUISED.search(core) or SPACED.fullmatch(core)):
+                words.update(restore(core, self.model).split())
         return tuple(c for w in words for c in cues_of(w) if self.wanted is None or c in self.wanted)
 
     def cues(self, text: str) -> set[str]:
@@ -159,11 +159,13 @@ class Reader:
                 own = self.known[token] = self._token(token)
             if own:
                 found.update(own)
-        if sum(len(t) == 1 for t in tokens) > 2:
+        if sum(len(t) == 1 or len(t) < 4 and len(t.strip(EDGES)) == 1 for t in tokens) > 2:
             for run in SPACED.finditer(text):
-                if len(set(run[0])) > 3 and run[0] not in self.known:
+                own = self.known.get(run[0])
+                if own is None:
                     words = restore(run[0], self.model).split()
-                    found.update(c for w in words for c in cues_of(w) if self.wanted is None or c in self.wanted)
+                    own = self.known[run[0]] = tuple(c for w in words for c in cues_of(w) if self.wanted is None or c in self.wanted)
+                found.update(own)
         return found
 
 

@@ -266,6 +266,17 @@ def test_disguised_words_are_restored():
         assert toxicity.restore(token, model) == plain
 
 
+def test_short_words_and_signs_at_the_end_are_decoded():
+    # Invented insults, disguised for the test.
+    text = b"what an ass he is an ass and the ass is a pass for a lass said the class " * 50
+    counts = next(toxicity._count_grams(iter([toxicity.pa.RecordBatch.from_arrays([toxicity.pa.array([text])], ["t"])])))
+    table = np.zeros(toxicity.CLASSES**toxicity.ORDER)
+    table[counts.column(0).to_numpy()] = counts.column(1).to_numpy()
+    reader = toxicity.Reader(toxicity.smoothed(table))
+    for disguised in ("a$$", "a$$!", "(a$$).", "a s s", "a s s."):
+        assert "ass" in reader.cues(f"he is an {disguised}"), disguised
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, test_data_root):
     folder = os.path.join(test_data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
