@@ -43,6 +43,7 @@ MOST_SHARED, COMPARISON = 8, 20
 #: Times that groups are held against one member of each list before all are paired.
 ROUNDS = 2
 
+PACKED = ("nodes", "sizes", "lengths", "shingles", "times")
 PARITY = ("p0", "p1", "p2", "p3")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,27 +98,38 @@ def _shapes(size: int):
     return run
 
 
+def _packed(part: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """One row for each part with its nodes, their sizes and shingle counts, and the columns of their shingles.
+
+    The arrays hold a value for each shingle and come sorted by part, then node.
+    """
+    cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (nodes[1:] != nodes[:-1]))[: len(part)])
+    each_node = (nodes[first], sizes[first], np.diff(first, append=len(part)).astype(np.int32))
+    pieces = [(c, first.searchsorted(cuts)) for c in each_node] + [(c, cuts) for c in columns]
+    return [pa.array(part[cuts])] + [pa.array([c[i:j].tobytes() for i, j in zip(at, [*at[1:], len(c)])], pa.binary()) for c, at in pieces]
+
+
+def _unpacked(group: pa.Table) -> list[np.ndarray]:
+    """Nodes, sizes and the columns of all shingles of a group of packed rows."""
+    types = (np.int64, np.int32, np.int32, np.uint64, np.int64)
+    nodes, sizes, lengths, *columns = (np.frombuffer(b"".join(c.to_pylist()), t) for c, t in zip(group.columns[1:], types))
+    return [np.repeat(nodes, lengths), np.repeat(sizes, lengths), *columns]
+
+
 def _dealt(size: int, buckets: int, frequent):
-    """``bucket, nodes, sizes, lengths, shingles``: each bucket's shingles, document by document.
+    """All shingles, packed by buckets.
 
     Frequent shingles go to buckets below 0 that depend on the document instead.
     """
 
-    def pack(nodes: list, sets: list) -> Iterator[pa.RecordBatch]:
-        sizes = np.fromiter(map(len, sets), np.int64)
-        owner, own = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-        nodes = np.array(nodes, np.int64)
+    def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        sizes = np.fromiter(map(len, sets.values()), np.int32)
+        nodes, own = np.repeat(np.fromiter(sets, np.int64), sizes), np.concatenate([*sets.values()])
         common = np.isin(own, frequent.value[0])
-        bucket = np.where(common, -1 - nodes[owner] % buckets, (own % np.uint64(buckets)).astype(np.int64))
+        bucket = np.where(common, -1 - nodes % buckets, (own % np.uint64(buckets)).astype(np.int64))
         order = bucket.argsort(kind="stable")
-        bucket, owner, own = bucket[order], owner[order], own[order]
-        for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(bucket)) + 1):
-            who, lengths = np.unique(owner[part], return_counts=True)
-            columns = [nodes[who], sizes[who].astype(np.int32), lengths.astype(np.int32), own[part]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(bucket[part[0]])]), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                ["bucket", "nodes", "sizes", "lengths", "shingles"],
-            )
+        return pa.RecordBatch.from_arrays(_packed(*(c[order] for c in (bucket, nodes, np.repeat(sizes, sizes), own))), ["part", *PACKED[:-1]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, np.ndarray] = {}
@@ -128,41 +140,55 @@ def _dealt(size: int, buckets: int, frequent):
                     waiting[node] = own
                     held += own.nbytes
                 if held >= PACK_BYTES:
-                    yield from pack(list(waiting), list(waiting.values()))
+                    yield pack(waiting)
                     waiting, held = {}, 0
         if waiting:
-            yield from pack(list(waiting), list(waiting.values()))
+            yield pack(waiting)
 
     return run
 
 
-def _repeated(frequent):
-    """``node, size, shingles, times`` of a bucket's shingles that two or more sets have."""
+def _repeated(buckets: int, frequent):
+    """A bucket's shingles that two or more sets have, with their ``times``, packed by a hash of the document."""
 
     def run(group: pa.Table) -> pa.Table:
-        columns = [group.column(c).to_pylist() for c in ("nodes", "sizes", "lengths", "shingles")]
-        nodes, sizes, lengths, own = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.int64, np.int32, np.int32, np.uint64)))
-        nodes, sizes = np.repeat(nodes, lengths), np.repeat(sizes, lengths)
+        nodes, sizes, own = _unpacked(group)
         # Equal sets may come from several tasks.
         order = np.lexsort((nodes, own))
         nodes, sizes, own = nodes[order], sizes[order], own[order]
         new = np.append(True, own[1:] != own[:-1])
         keep = new | np.append(True, nodes[1:] != nodes[:-1])
         nodes, sizes, own, new = nodes[keep], sizes[keep], own[keep], new[keep]
-        if group.column("bucket")[0].as_py() < 0:
+        if group.column("part")[0].as_py() < 0:
             times = frequent.value[1][frequent.value[0].searchsorted(own)]
         else:
             first = np.flatnonzero(new)
             counts = np.diff(first, append=len(own))
             times = np.repeat(counts, counts)
-        several = times > 1
-        nodes, sizes, own, times = nodes[several], sizes[several], own[several], times[several]
+        several = np.flatnonzero(times > 1)
+        slot = nodes[several] % buckets
+        order = several[np.lexsort((nodes[several], slot))]
+        return pa.table(_packed(np.sort(slot), *(c[order] for c in (nodes, sizes, own, times))), ["part", *PACKED])
+
+    return run
+
+
+def _gathered(percent: int):
+    """``node, size, shingles, times`` of the sets that share enough of their shingles with others.
+
+    The rest have too many shingles of their own to be similar to anything.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        nodes, sizes, own, times = _unpacked(group)
         order = nodes.argsort(kind="stable")
-        nodes, sizes, own, times = nodes[order], sizes[order], own[order], times[order]
+        _, counts = np.unique(nodes, return_counts=True)
+        order = order[np.repeat(counts, counts) * 100 >= sizes[order].astype(np.int64) * percent]
+        nodes, sizes, own, times = (c[order] for c in (nodes, sizes, own, times))
         first = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])[: len(nodes)])
         ends = pa.array(np.append(first, len(nodes)), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (own.view(np.int64), times.astype(np.int64))]
-        return pa.table([pa.array(nodes[first]), pa.array(sizes[first], pa.int32()), *lists], ["node", "size", "shingles", "times"])
+        lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (own.view(np.int64), times)]
+        return pa.table([pa.array(nodes[first]), pa.array(sizes[first]), *lists], ["node", "size", "shingles", "times"])
 
     return run
 
@@ -264,12 +290,10 @@ def similar_groups(
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
-    dealt = rows.mapInArrow(_dealt(shingle_words, buckets, frequent), "bucket long, nodes binary, sizes binary, lengths binary, shingles binary")
-    parts = dealt.groupBy("bucket").applyInArrow(_repeated(frequent), "node long, size int, shingles array<long>, times array<long>")
-    whole = parts.groupBy("node", "size").agg(F.collect_list(F.struct("shingles", "times")).alias("parts"))
-    sets = whole.select("node", "size", F.flatten("parts.shingles").alias("shingles"), F.flatten("parts.times").alias("times"))
-    # Others have too many shingles of their own to be similar to anything.
-    sets = stored(sets.where(F.size("shingles") * 100 >= F.col("size") * percent), "shared-sets")
+    packed = ", ".join(f"{c} binary" for c in PACKED)
+    dealt = rows.mapInArrow(_dealt(shingle_words, buckets, frequent), "part long, " + packed.removesuffix(", times binary"))
+    repeated = dealt.groupBy("part").applyInArrow(_repeated(buckets, frequent), f"part long, {packed}")
+    sets = stored(repeated.groupBy("part").applyInArrow(_gathered(percent), "node long, size int, shingles array<long>, times array<long>"), "shared-sets")
 
     roots = connected_components(_links(sets, percent))
     nodes = shapes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
