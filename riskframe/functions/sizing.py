@@ -38,9 +38,3 @@ def small_flags(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
         union = union.unionByName(p)
     counts = {r["_side"]: r["count"] for r in union.groupBy("_side").count().collect()}
     return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
-
-
-def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[DataFrame]:
-    """Check several candidate sides in one job; hint those proven small."""
-    flags = small_flags(*dfs, max_rows=max_rows)
-    return [F.broadcast(df) if small else df for df, small in zip(dfs, flags)]

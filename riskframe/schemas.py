@@ -99,7 +99,6 @@ COUNTRIES = Table(
 )
 
 SOURCE_TABLES = (TRANSACTIONS, USERS, FRAUDSTERS, CURRENCY_DETAILS, COUNTRIES)
-BY_NAME = {t.name: t for t in SOURCE_TABLES}
 
 # A UUID: 32 hex digits of any case, optionally hyphenated 8-4-4-4-12 and
 # optionally wrapped in braces, with nothing else around it.

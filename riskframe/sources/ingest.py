@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import is_uuid, normalise_uuid
-from riskframe.schemas import BY_NAME, SOURCE_TABLES, Table
+from riskframe.schemas import SOURCE_TABLES, Table
 
 CSV_OPTIONS = {
     "header": "true",
@@ -118,14 +118,16 @@ def constraint_check(df: DataFrame, table: Table) -> DataFrame:
 
 
 def validate(text: DataFrame, table: Table) -> DataFrame:
-    """Typed, normalised rows with ``_rule``: the first rule a row breaks, or NULL.
+    """Typed, normalised rows with ``_rule``, the first rule a row breaks or NULL, and ``_unread``.
 
-    UUID columns are checked on the raw text and stored lower-case and
-    hyphenated, or as they came where malformed; identical rows (after normalising) are kept once; a key
-    carried by differing rows rejects all of them.
+    UUID columns are checked on the raw text and stored lower-case and hyphenated, or as they
+    came where malformed. ``_unread`` holds, by column, the texts that do not read as the
+    declared type; the typed column is NULL there. Rows that are identical in all this are kept
+    once; a key carried by differing rows rejects all of them.
     """
     typed_cols = []
     broken = []
+    unread = []
     for c in table.columns:
         raw = F.col(c.name)
         value = F.coalesce(normalise_uuid(raw), raw) if c.uuid else raw.try_cast(c.dtype)
@@ -136,19 +138,31 @@ def validate(text: DataFrame, table: Table) -> DataFrame:
             broken.append((F.coalesce(F.length(raw) > c.max_length, F.lit(False)), "max_length"))
         if c.uuid:
             broken.append((raw.isNotNull() & ~F.coalesce(is_uuid(raw), F.lit(False)), "uuid"))
-        if not c.uuid and not isinstance(c.dtype, T.StringType):
-            broken.append((raw.isNotNull() & raw.try_cast(c.dtype).isNull(), "type"))
+        elif not isinstance(c.dtype, T.StringType):
+            lost = raw.isNotNull() & raw.try_cast(c.dtype).isNull()
+            broken.append((lost, "type"))
+            unread.append(F.when(lost, raw).alias(c.name))
     rule = F.lit(None).cast("string")
     for cond, name in reversed(broken):
         rule = F.when(cond, F.lit(name)).otherwise(rule)
-    checked = text.select(*typed_cols, rule.alias("_rule")).dropDuplicates()
+    texts = F.struct(*unread) if unread else F.lit(None).cast("string")
+    checked = text.select(*typed_cols, rule.alias("_rule"), texts.alias("_unread")).dropDuplicates()
     if table.key:
-        w = Window.partitionBy(table.key)
-        clash = F.when(F.col(table.key).isNotNull(), F.count(F.lit(1)).over(w) > 1).otherwise(F.lit(False))
+        # Rows without a key clash with none; the hash spreads them.
+        keyless = F.when(F.col(table.key).isNull(), F.xxhash64(*(c.name for c in table.columns)))
+        clash = F.when(F.col(table.key).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(table.key, keyless)) > 1).otherwise(F.lit(False))
         checked = checked.withColumn("_rule", F.coalesce("_rule", F.when(clash, F.lit("unique"))))
     return checked
 
 
+def _as_text(rejected: DataFrame, table: Table) -> DataFrame:
+    """Rejected rows with every value as text, as it came where it could not be read."""
+    kinds = rejected.schema["_unread"].dataType
+    names = kinds.names if isinstance(kinds, T.StructType) else []
+    own = [F.coalesce(f"_unread.{c.name}", F.col(c.name).cast("string")) if c.name in names else F.col(c.name) for c in table.columns]
+    return rejected.select(*(value.alias(c.name) for value, c in zip(own, table.columns)), "_rule")
+
+
 def etl_reload(
     spark: SparkSession, raw_dir: str, target_dir: str, tables: tuple[Table, ...] = SOURCE_TABLES, options: dict | None = None
 ) -> DataFrame:
@@ -161,12 +175,8 @@ def etl_reload(
         staged = os.path.join(target_dir, "_staged", t.name)
         checked.write.mode("overwrite").parquet(staged)
         staged_df = spark.read.parquet(staged)
-        staged_df.where(F.col("_rule").isNull()).drop("_rule").write.mode("overwrite").parquet(os.path.join(target_dir, t.name))
-        staged_df.where(F.col("_rule").isNotNull()).write.mode("overwrite").parquet(os.path.join(target_dir, "_rejected", t.name))
+        staged_df.where(F.col("_rule").isNull()).drop("_rule", "_unread").write.mode("overwrite").parquet(os.path.join(target_dir, t.name))
+        _as_text(staged_df.where(F.col("_rule").isNotNull()), t).write.mode("overwrite").parquet(os.path.join(target_dir, "_rejected", t.name))
         counts = staged_df.agg(F.count_if(F.col("_rule").isNull()).alias("l"), F.count_if(F.col("_rule").isNotNull()).alias("r")).first()
         report.append((t.name, int(counts["l"]), int(counts["r"])))
     return spark.createDataFrame(report, "table_name string, loaded bigint, rejected bigint")
-
-
-def table_by_name(name: str) -> Table:
-    return BY_NAME[name]

@@ -103,10 +103,13 @@ def export_csv(rows: DataFrame, vocab: Vocabulary, path: str) -> None:
 
 
 def import_csv(spark: SparkSession, path: str, feature_schema, vocab: Vocabulary) -> DataFrame:
-    """Read the exported CSV files back with their schema and join features to labels."""
+    """Read the exported CSV files back with their schema and join features to labels.
+
+    An id may hold line breaks, so files are read whole; each was written by one task.
+    """
     names = share_column_names(vocab)
     fixed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in feature_schema.fields if f.name in ["user_id", *FIXED_FEATURES])
     share_ddl = "".join(f", `{n}` double" for n in names)
-    features = spark.read.options(**CSV_WRITE).schema(fixed + share_ddl).csv(os.path.join(path, "features_csv"))
-    labels = spark.read.options(**CSV_WRITE).schema("user_id string, is_fraudster int").csv(os.path.join(path, "labels_csv"))
+    features = spark.read.options(**CSV_WRITE, multiLine="true").schema(fixed + share_ddl).csv(os.path.join(path, "features_csv"))
+    labels = spark.read.options(**CSV_WRITE, multiLine="true").schema("user_id string, is_fraudster int").csv(os.path.join(path, "labels_csv"))
     return features.join(labels, "user_id", "inner")

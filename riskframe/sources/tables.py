@@ -17,10 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored Parquet table, or None where nothing is stored yet. Any other fault is raised."""
     try:

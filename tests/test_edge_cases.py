@@ -31,10 +31,11 @@ def test_action_depends_on_the_unrounded_probability(spark):
 
 def test_crypto_price_beside_other_keys(spark):
     # Invented price responses.
-    texts = ['{"BTC": {"USD": 7.5}, "note": "x"}', '{"BTC": {"USD": 7.5}} tail', '{"BTC": {"USD": "7.5"}}', '{"BTC": {"EUR": 1}}', '{"BTC"']
+    texts = ['{"BTC": {"USD": 7.5}, "note": "x"}', '{"BTC": {"USD": 7.5}} tail', '{"BTC": {"USD": "7.5"}}', '{"BTC": {"EUR": 1}}', '{"BTC"',
+             '{"BTC": {"EUR": {"USD": 3.0}}}', '{"BTC": {"USD": 1}} {"BTC": {"USD": 1}}', '{"BTC": {"USD": 1}}, {"BTC": {"USD": 1}}', None]
     rows = spark.createDataFrame([(str(i), "BTC", t) for i, t in enumerate(texts)], "rate_month string, currency string, payload string")
     got = {r.rate_month: r.usd_per_unit for r in rates.crypto_rates_from_json(rows).collect()}
-    assert got == {"0": 7.5, "1": None, "2": None, "3": None, "4": None}
+    assert got == {"0": 7.5, "1": None, **dict.fromkeys("2345678")}
 
 
 def test_files_with_other_column_orders(spark, tmp_path):

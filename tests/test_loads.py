@@ -70,4 +70,14 @@ def test_constraint_report_counts(spark):
 def test_malformed_ids_stay_readable(spark):
     # Made-up ids that are no UUIDs.
     rows = spark.createDataFrame([("bad-one",), ("bad-two",)], "user_id string")
-    assert sorted(tuple(r) for r in ingest.validate(rows, schemas.FRAUDSTERS).collect()) == [("bad-one", "uuid"), ("bad-two", "uuid")]
+    assert sorted((r["user_id"], r["_rule"]) for r in ingest.validate(rows, schemas.FRAUDSTERS).collect()) == [("bad-one", "uuid"), ("bad-two", "uuid")]
+
+
+def test_rows_with_different_unreadable_values_are_rejected_each(spark, tmp_path):
+    # Made-up rows: an unreadable exponent, another one, a repeat of it, and equal values written differently.
+    _write(str(tmp_path / "raw" / "currency_details" / "a.csv"), "ccy,exponent,is_crypto\nEUR,abc,false\nEUR,def,false\nEUR,def,false\nGBP,2,false\nGBP,02,False\n,1,false\n,1,true\n")
+    target = str(tmp_path / "stored")
+    report = ingest.etl_reload(spark, str(tmp_path / "raw"), target, (schemas.CURRENCY_DETAILS,)).collect()
+    assert [tuple(r) for r in report] == [("currency_details", 1, 4)]
+    rejected = spark.read.parquet(os.path.join(target, "_rejected", "currency_details")).collect()
+    assert sorted(map(tuple, rejected), key=str) == [("EUR", "abc", "false", "type"), ("EUR", "def", "false", "type"), (None, "1", "false", "not_null"), (None, "1", "true", "not_null")]

@@ -65,15 +65,19 @@ def test_store_refuses_repeated_ids_and_keeps_tables(spark, tmp_path):
     assert kept == [("a", 1, 1), ("b", 0, None)]
 
 
-def test_csv_keeps_surrounding_spaces(spark, tmp_path):
-    from riskframe.sources.store import CSV_WRITE
-
-    # Made-up ids with spaces around them.
-    df = spark.createDataFrame([(" a", 1), ("b ", 2), ("c", 3)], "user_id string, n int")
-    path = str(tmp_path / "csv")
-    df.write.options(**CSV_WRITE).csv(path)
-    back = spark.read.options(**CSV_WRITE).schema("user_id string, n int").csv(path)
-    assert sorted(tuple(r) for r in back.collect()) == [(" a", 1), ("b ", 2), ("c", 3)]
+def test_csv_export_keeps_every_id(spark, tmp_path):
+    from riskframe.operators.features import Vocabulary
+    from riskframe.sources import store
+
+    # Made-up ids with spaces, quotes and line breaks.
+    ids = [" a", "b ", '"c"', "d\ne", "f\r\ng", "h\ri", "j,k"]
+    schema = ("user_id string, has_email int, birth_year int, kyc int, failed_sign_in_attempts int, transaction_count bigint, "
+              "mean_transaction_period bigint, total_amount_usd double, median_amount_usd double, shares map<string, double>, is_fraudster int")
+    rows = spark.createDataFrame([(i, 1, None, 0, 0, 5, None, 0.1, None, {"state_X": 0.5}, -1) for i in ids], schema)
+    path, vocab = str(tmp_path / "csv"), Vocabulary((("state", "X"),))
+    store.export_csv(rows, vocab, path)
+    back = store.import_csv(spark, path, rows.drop("is_fraudster").schema, vocab)
+    assert sorted(r["user_id"] for r in back.where("state_X = 0.5 AND is_fraudster = -1").collect()) == sorted(ids)
 
 
 def test_feature_build_refuses_repeated_accounts(spark, odd_dir):
