@@ -29,6 +29,28 @@ def test_action_depends_on_the_unrounded_probability(spark):
     assert plain[0] != plain[1] == plain[2] == plain[3] != plain[4]
 
 
+def test_payoff_tables_on_known_accounts(spark):
+    rows = spark.createDataFrame([(1, 0.867), (-1, 0.2), (1, 0.2), (-1, 0.0), (-1, 0.6), (1, None)], "label int, score double")
+    tables = {
+        "costs": decide.cost_payoffs(),
+        "priced": [("LOCK_USER", -15.0, 0.0), ("ALERT_AGENT", -2.0, -2.0), ("NONE", 0.0, -10.0)],
+        "two": [("CALL", -1.0, 3.0), ("WAIT", 0.0, 0.0)],
+    }
+    got = {(r.payoff, r.action): (r.accounts, r.fraudsters, round(r.expected, 9), r.realised) for r in decide.payoff_backtest(rows, tables).collect()}
+    assert got == {
+        ("costs", "LOCK_USER"): (2, 1, -7.995, -15.0),
+        ("costs", "ALERT_AGENT"): (1, 0, 0.0, 0.0),
+        ("costs", "NONE"): (2, 1, -4.0, -10.0),
+        ("priced", "LOCK_USER"): (1, 1, -1.995, 0.0),
+        ("priced", "ALERT_AGENT"): (3, 1, -6.0, -6.0),
+        ("priced", "NONE"): (1, 0, 0.0, 0.0),
+        ("two", "CALL"): (2, 1, 3.868, 2.0),
+        ("two", "WAIT"): (3, 1, 0.0, 0.0),
+    }
+    by_costs = {r.score: r.action for r in decide.choose_action(rows, "score").collect()}
+    assert by_costs == {r.score: r.action for r in decide.choose_action(rows, "score", payoffs=tables["costs"]).collect()}
+
+
 def test_crypto_price_beside_other_keys(spark):
     # Invented price responses.
     texts = ['{"BTC": {"USD": 7.5}, "note": "x"}', '{"BTC": {"USD": 7.5}} tail', '{"BTC": {"USD": "7.5"}}', '{"BTC": {"EUR": 1}}', '{"BTC"',
