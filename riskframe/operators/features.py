@@ -1,8 +1,9 @@
 """Model features: category shares, encoded attributes and labels.
 
-Category counts are taken in long form ``(user_id, feature, category, n)``,
-pruned to the fitted vocabulary and only then spread into one map column,
-so the work grows with the payments, not with users x categories. The
+Category counts are taken in long form ``(user_id, feature, category, n)`` and
+gathered into one short row per account. Only the result spreads them over
+the fitted vocabulary, so the work grows with the payments, not with
+users x categories. The
 vocabulary is bounded by construction: a kept category holds more than
 ``min_share`` of its feature's values, so there are fewer than
 ``1 / min_share`` per feature.
@@ -27,25 +28,32 @@ FIXED_FEATURES = [
 REMOVED_PROFILE_COLUMNS = ["terms_version", "created_date", "country_name", "country", "phone_country", "state"]
 
 
-def category_rows(transactions: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES) -> DataFrame:
-    """One ``(user_id, feature, category)`` row per payment and non-NULL feature value."""
-    stacked = transactions.select(
-        "user_id",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("category")) for f in features])).alias("_fc"),
-    )
-    return stacked.select("user_id", "_fc.feature", "_fc.category").where(F.col("category").isNotNull())
+def _category_rows(transactions: DataFrame, features: Sequence[str], *by: str) -> DataFrame:
+    """One ``(*by, feature, category)`` row per payment and feature; the category may be NULL."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("category")) for f in features])
+    return transactions.select(*by, F.explode(pairs).alias("_fc")).select(*by, "_fc.feature", "_fc.category")
+
+
+def category_counts(transactions: DataFrame, *by: str, features: Sequence[str] = ONE_HOT_FEATURES) -> DataFrame:
+    """Payments ``n`` per ``(*by, feature, category)``. A NULL category is counted too, so no account is lost."""
+    return _category_rows(transactions, features, *by).groupBy(*by, "feature", "category").agg(F.count(F.lit(1)).alias("n"))
 
 
 def user_category_counts(transactions: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES) -> DataFrame:
     """Payments per account, feature and exact category text."""
-    return category_rows(transactions, features).groupBy("user_id", "feature", "category").agg(F.count(F.lit(1)).alias("n"))
+    return category_counts(transactions, "user_id", features=features).where(F.col("category").isNotNull())
 
 
 def frequent_categories(
     transactions: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """Categories holding strictly more than ``min_share`` of their feature's non-NULL values."""
-    counts = category_rows(transactions, features).groupBy("feature", "category").agg(F.count(F.lit(1)).alias("n"))
+    return frequent_of_counts(category_counts(transactions, features=features), min_share)
+
+
+def frequent_of_counts(counts: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """As :func:`frequent_categories`, from rows of ``feature, category, n`` that are added up."""
+    counts = counts.where(F.col("category").isNotNull()).groupBy("feature", "category").agg(F.sum("n").alias("n"))
     # Per-feature totals are one row per feature: joined back as a broadcast.
     totals = counts.groupBy("feature").agg(F.sum("n").alias("_t"))
     shares = counts.join(F.broadcast(totals), "feature").select("feature", "category", "n", (F.col("n") / F.col("_t")).alias("share"))
@@ -85,80 +93,58 @@ def fit_vocabulary(
     transactions: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES, min_share: float = MIN_SHARE
 ) -> Vocabulary:
     """Collect the kept categories (fewer than 1 / min_share per feature)."""
-    rows = frequent_categories(transactions, features, min_share).select("feature", "category").collect()
+    return vocabulary_of(frequent_categories(transactions, features, min_share), features)
+
+
+def vocabulary_of(frequent: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES) -> Vocabulary:
+    rows = frequent.select("feature", "category").collect()
     order = {f: i for i, f in enumerate(features)}
     entries = sorted(((r["feature"], r["category"]) for r in rows), key=lambda e: (order[e[0]], e[1]))
     return Vocabulary(tuple(entries))
 
 
-def _vocab_frame(spark, vocab: Vocabulary) -> DataFrame:
-    """The vocabulary as a tiny table ``(feature, category, idx)``."""
-    rows = [(f, c, i) for i, (f, c) in enumerate(vocab.entries)]
-    return spark.createDataFrame(rows, "feature string, category string, idx int")
-
-
-def _kept_long(transactions: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, DataFrame]:
-    """Kept counts ``(user_id, idx, n)`` and kept totals ``(user_id, feature, t)``."""
-    spark = transactions.sparkSession
-    counts = user_category_counts(transactions, vocab.features() or list(ONE_HOT_FEATURES))
-    kept = counts.join(F.broadcast(_vocab_frame(spark, vocab)), ["feature", "category"]).select("user_id", "feature", "idx", "n")
-    totals = kept.groupBy("user_id", "feature").agg(F.sum("n").alias("t"))
-    return kept.select("user_id", "idx", "n"), totals
-
-
-def _vocab_literal(vocab: Vocabulary) -> Column:
-    """The vocabulary as one constant array of (idx, feature, category) structs.
-
-    Passed as a single JSON text that the optimizer folds into a constant.
-    """
-    text = json.dumps([{"idx": i, "feature": f, "category": c} for i, (f, c) in enumerate(vocab.entries)])
-    return F.from_json(F.lit(text), "array<struct<idx:int,feature:string,category:string>>")
-
-
 def _keys_literal(vocab: Vocabulary) -> Column:
     return F.lit(vocab.keys).cast("array<string>") if vocab.entries else F.array().cast("array<string>")
 
 
-def _dense_shares(users: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """``(user_id, idx, feature, category, share)`` for every given account and
-    kept category: count / kept total of the feature, 0 for an unused kept
-    category, NULL when the feature's kept total is 0 or absent.
+def shares_of_counts(counts: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``(user_id, shares)``: each account's share per kept category, as an array in vocabulary order.
 
-    The dense rows are the output's own size (accounts x vocabulary); they
-    come from exploding a constant array per account, and the counts and
-    totals are attached with hash joins.
+    ``counts`` holds ``user_id, feature, category, n``. A share is the category's count by the
+    feature's kept total: 0 for an unused kept category, NULL where that total is 0. An account
+    is one short row of the categories it uses until its result is written; the kept categories
+    are found by a constant map, whose size the frequency threshold bounds.
     """
-    kept, totals = _kept_long(transactions, vocab)
-    dense = users.select("user_id", F.explode(_vocab_literal(vocab)).alias("_e")).select(
-        "user_id", "_e.idx", "_e.feature", "_e.category"
-    )
-    joined = dense.join(kept, ["user_id", "idx"], "left").join(totals, ["user_id", "feature"], "left")
-    share = F.when(F.col("t") > 0, F.coalesce(F.col("n"), F.lit(0)) / F.col("t")).cast("double")
-    return joined.select("user_id", "idx", "feature", "category", share.alias("share"))
+    spark = counts.sparkSession
+    places = spark.createDataFrame([(f, c, i) for i, (f, c) in enumerate(vocab.entries)], "feature string, category string, idx int")
+    kept = counts.join(F.broadcast(places), ["feature", "category"], "left")
+    used = F.struct("idx", "n")
+    features = vocab.features()
+    totals = [F.sum(F.when((F.col("feature") == f) & F.col("idx").isNotNull(), F.col("n"))).alias(f"_t{i}") for i, f in enumerate(features)]
+    # Counts of one category may come in parts.
+    parts = kept.groupBy("user_id", "feature", "idx").agg(F.sum("n").alias("n"))
+    per_user = parts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.when(F.col("idx").isNotNull(), used))).alias("_used"), *totals)
 
+    def block(feature: str, total: Column) -> Column:
+        places_of = [at for at, (f, _) in enumerate(vocab.entries) if f == feature]
+        return F.transform(F.sequence(F.lit(places_of[0]), F.lit(places_of[-1])), lambda at: F.when(total > 0, F.coalesce(F.try_element_at("_used", at), F.lit(0)) / total).cast("double"))
 
-def user_shares_map(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """``(user_id, shares)`` for accounts with payments: the dense shares as a
-    map with keys in vocabulary order (a per-account list of at most the
-    vocabulary's size, sorted by index)."""
-    users = transactions.select("user_id").distinct()
-    dense = _dense_shares(users, transactions, vocab)
-    per_user = dense.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("idx", "share"))).alias("_l"))
-    return per_user.select("user_id", F.map_from_arrays(_keys_literal(vocab), F.col("_l.share")).alias("shares"))
+    blocks = [block(feature, F.col(f"_t{i}")) for i, feature in enumerate(features)]
+    shares = F.concat(*blocks) if blocks else F.array().cast("array<double>")
+    return per_user.select("user_id", shares.alias("shares"))
 
 
 def empty_shares(vocab: Vocabulary) -> Column:
     """All vocabulary keys with NULL values (accounts without payments)."""
-    if not vocab.entries:
-        return F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<double>"))
-    nulls = F.array_repeat(F.lit(None).cast("double"), len(vocab.entries))
-    return F.map_from_arrays(_keys_literal(vocab), nulls)
+    return F.array_repeat(F.lit(None).cast("double"), len(vocab.entries))
 
 
 def user_category_shares(transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Long form of the shares: one row per account, feature and kept category."""
-    users = transactions.select("user_id").distinct()
-    return _dense_shares(users, transactions, vocab).select("user_id", "feature", "category", "share")
+    shares = shares_of_counts(category_counts(transactions, "user_id"), vocab)
+    entries = F.from_json(F.lit(json.dumps([{"feature": f, "category": c} for f, c in vocab.entries])), "array<struct<feature:string,category:string>>")
+    each = shares.select("user_id", F.explode(F.arrays_zip(entries.alias("entry"), F.col("shares").alias("share"))).alias("_e"))
+    return each.select("user_id", "_e.entry.feature", "_e.entry.category", "_e.share")
 
 
 def encode_kyc(c: str | Column = "kyc") -> Column:
@@ -187,15 +173,16 @@ def drop_non_features(profile: DataFrame) -> DataFrame:
     return profile.select(F.col("id").alias("user_id"), *kept, *label)
 
 
-def _profile_with_shares(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary) -> DataFrame:
-    shares = user_shares_map(transactions, vocab).withColumnRenamed("user_id", "_share_user")
-    return profile.join(shares, profile["id"] == shares["_share_user"], "left")
-
-
 def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabulary, with_label: bool = False) -> DataFrame:
     """One row per profile row: encoded attributes, aggregates and the shares
     map; with ``with_label`` also the +1/-1/NULL training label."""
-    joined = _profile_with_shares(profile, transactions, vocab)
+    return rows_with_shares(profile, shares_of_counts(category_counts(transactions, "user_id"), vocab), vocab, with_label)
+
+
+def rows_with_shares(profile: DataFrame, shares: DataFrame, vocab: Vocabulary, with_label: bool = False) -> DataFrame:
+    """As :func:`feature_matrix`, from the accounts' shares."""
+    shares = shares.withColumnRenamed("user_id", "_share_user")
+    joined = profile.join(shares, profile["id"] == shares["_share_user"], "left")
     cols = [
         profile["id"].alias("user_id"),
         F.col("has_email").cast("int").alias("has_email"),
@@ -206,7 +193,7 @@ def feature_matrix(profile: DataFrame, transactions: DataFrame, vocab: Vocabular
         "mean_transaction_period",
         "total_amount_usd",
         "median_amount_usd",
-        F.coalesce(F.col("shares"), empty_shares(vocab)).alias("shares"),
+        F.map_from_arrays(_keys_literal(vocab), F.coalesce(F.col("shares"), empty_shares(vocab))).alias("shares"),
     ]
     if with_label:
         cols.append(encode_label(profile["is_fraudster"]).alias("is_fraudster"))
