@@ -124,8 +124,11 @@ def user_profile(users: DataFrame, countries: DataFrame, imputed: DataFrame) ->
     An account without payments has all four aggregates NULL; an account
     known only from payments gets NULL attributes.
     """
-    profiles = join_user_country(users, countries)
-    agg = user_aggregates(imputed)
+    return with_aggregates(join_user_country(users, countries), user_aggregates(imputed))
+
+
+def with_aggregates(profiles: DataFrame, agg: DataFrame) -> DataFrame:
+    """As :func:`user_profile`, from account rows and aggregates."""
     joined = profiles.join(agg, profiles["id"] == agg["user_id"], "full")
     cols = [F.coalesce(profiles["id"], agg["user_id"]).alias("id")]
     cols += [profiles[c] for c in USER_COLUMNS[1:]] + [profiles["country_name"]]

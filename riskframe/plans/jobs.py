@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import audit, enrich, profile
@@ -97,7 +100,7 @@ def country_short_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Features ------------------------------------------------------------------
 
-from riskframe.operators import explore, features
+from riskframe.operators import explore, features, snapshots
 
 
 def _profile_and_vocab(spark: SparkSession, data_dir: str):
@@ -231,7 +234,7 @@ def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 import os
 
 from riskframe import schemas
-from riskframe.session import work_dir
+from riskframe.session import stored, work_dir
 from riskframe.sources import ingest, jdbc, rates, store
 
 
@@ -294,6 +297,17 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_feature_store(spark, path)
 
 
+CUTOFFS = [date(2017, 7, 1), date(2018, 1, 1), date(2018, 7, 1), date(2019, 1, 1), date(2019, 7, 1)]
+
+
+def feature_snapshots(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = CUTOFFS) -> DataFrame:
+    """Feature rows as :func:`feature_build` would have given them at each cut-off."""
+    u, c = tables(spark, data_dir, "users", "countries")
+    rows = stored(snapshots.feature_snapshots(imputed_transactions(spark, data_dir), u, c, cutoffs), "snapshots")
+    store.assert_unique_user_id(rows, "cutoff")
+    return rows
+
+
 def feature_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "feature-store")
     store.write_feature_store(feature_rows(spark, data_dir), path)

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit both a laptop and a cluster; a cluster's own
 # spark-defaults take precedence because getOrCreate keeps an active session.
@@ -61,3 +61,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, "riskframe", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Later steps then neither recompute it nor depend on the executors that made it, and each
+    reads only the columns it needs.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.features import FIXED_FEATURES, Vocabulary
-from riskframe.session import work_dir
+from riskframe.session import stored
 
 LABEL = "is_fraudster"
 
@@ -24,8 +24,9 @@ class RepeatedUserId(ValueError):
     """A feature or label table would hold the same user id twice."""
 
 
-def assert_unique_user_id(df: DataFrame) -> None:
-    repeated = df.groupBy("user_id").count().where(F.col("count") > 1).limit(1).collect()
+def assert_unique_user_id(df: DataFrame, *within: str) -> None:
+    """Raise if a user id occurs more than once, or more than once for the same values of ``within``."""
+    repeated = df.groupBy("user_id", *within).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise RepeatedUserId(f"user_id {repeated[0]['user_id']!r} occurs more than once")
 
@@ -35,10 +36,7 @@ def write_feature_store(rows: DataFrame, path: str) -> None:
 
     The rows are computed once, into a work folder; the check and both tables read them there.
     """
-    spark = rows.sparkSession
-    staged = work_dir(spark, "feature-rows")
-    rows.write.parquet(staged)
-    rows = spark.read.schema(rows.schema).parquet(staged)
+    rows = stored(rows, "feature-rows")
     assert_unique_user_id(rows)
     rows.drop(LABEL).sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "features"))
     rows.select("user_id", LABEL).sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "labels"))
