@@ -327,7 +327,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "feature-csv")
     vocab = build_features(spark, data_dir, path)
-    schema = spark.read.parquet(os.path.join(path, "features")).schema
+    schema = store.read_features(spark, path).schema
     back = store.import_csv(spark, path, schema, vocab)
     return back.select("user_id", *features.FIXED_FEATURES, "is_fraudster")
 

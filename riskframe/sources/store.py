@@ -2,8 +2,8 @@
 
 Both tables are Parquet, sorted by ``user_id`` inside each file so that a
 lookup of a few ids reads few row groups (the filter is pushed into the
-scan). Writes replace the tables and refuse a repeated id before touching
-anything.
+scan). Writes replace both tables at once and refuse a repeated id before
+touching anything.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.features import FIXED_FEATURES, Vocabulary
 from riskframe.session import stored
+from riskframe.sources import versions
 
 LABEL = "is_fraudster"
 
@@ -32,24 +33,27 @@ def assert_unique_user_id(df: DataFrame, *within: str) -> None:
 
 
 def write_feature_store(rows: DataFrame, path: str) -> None:
-    """Replace ``path/features`` and ``path/labels`` with the given rows.
+    """Replace the features and labels under ``path`` with the given rows.
 
     The rows are computed once, into a work folder; the check and both tables read them there.
     """
     rows = stored(rows, "feature-rows")
     assert_unique_user_id(rows)
-    rows.drop(LABEL).sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "features"))
-    rows.select("user_id", LABEL).sortWithinPartitions("user_id").write.mode("overwrite").parquet(os.path.join(path, "labels"))
+    tables = {"features": rows.drop(LABEL), "labels": rows.select("user_id", LABEL)}
+    versions.publish(rows.sparkSession, path, {name: table.sortWithinPartitions("user_id") for name, table in tables.items()})
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    return versions.current(spark, path, "features")[0]
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(path, "labels"))
+    return versions.current(spark, path, "labels")[0]
 
 
 def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
     """Feature rows inner-joined to their labels; a NULL label survives."""
-    features = spark.read.parquet(os.path.join(path, "features"))
-    labels = read_labels(spark, path)
+    features, labels = versions.current(spark, path, "features", "labels")
     return features.join(labels, "user_id", "inner")
 
 
