@@ -4,12 +4,14 @@ A text is split by the tokenizer's pattern. Pieces not seen lately are put into
 padded matrices of equal-length buckets, one piece to a row. In each round every row
 merges its leftmost pair of minimum rank, found by a hashed pair table; rows without a
 pair leave the matrix. Ranks are the token ids.
+
+A very long piece would move all its cells in each of its rounds. It is merged alone instead: the
+minima of its parts lead to the leftmost pair, and merged cells are only marked.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,6 +30,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 NO_PAIR = np.int32(2**31 - 1)
 #: Texts split before their new pieces are encoded, cells of a matrix, and pieces remembered.
 CHUNK_ROWS, MATRIX_CELLS, REMEMBERED = 250, 500_000, 200_000
+#: Bytes from which a piece is merged alone, and cells of its parts.
+LONG_PIECE, PART_CELLS = 1_024, 256
 
 
 class PairTable:
@@ -84,6 +88,7 @@ class BytePairCodec:
         tokens = [b""] * (max(self.rank.values()) + 1)
         for token, rank in self.rank.items():
             tokens[rank] = token
+        self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.flat = np.frombuffer(b"".join(tokens), np.uint8)
@@ -121,12 +126,38 @@ class BytePairCodec:
             ranks[every[left], at[left] - 1] = self.pairs(ids[every[left], at[left] - 1], ids[every[left], at[left]])
         return out
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """As :meth:`_merge`, for one long piece."""
+        size = len(piece)
+        ids = self.bytes_rank[np.frombuffer(piece, np.uint8)]
+        ranks = np.full(-(-size // PART_CELLS) * PART_CELLS, NO_PAIR, np.int32)
+        ranks[: size - 1] = self.pairs(ids[:-1], ids[1:])
+        parts = ranks.reshape(-1, PART_CELLS)
+        least = parts.min(axis=1)
+        ids, before, after = ids.tolist(), list(range(-1, size - 1)), list(range(1, size + 1))
+        while (best := least[part := int(least.argmin())]) != NO_PAIR:
+            at = part * PART_CELLS + int(parts[part].argmin())
+            gone = after[at]
+            ids[at], ids[gone], after[at] = int(best), -1, after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            ranks[gone] = NO_PAIR
+            for left in (before[at], at):
+                if left >= 0:
+                    pair = self.tokens[ids[left]] + self.tokens[ids[after[left]]] if after[left] < size else None
+                    ranks[left] = self.rank.get(pair, NO_PAIR)
+            for changed in {cell // PART_CELLS for cell in (before[at], at, gone) if cell >= 0}:
+                least[changed] = parts[changed].min()
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     def _learn(self, pieces: Iterable[str]) -> None:
         buckets: dict[int, list[str]] = {}
         for piece in pieces:
             raw = piece.encode()
             if raw in self.rank:
                 self.known[piece] = self.rank[raw].to_bytes(4, "little")
+            elif len(raw) >= LONG_PIECE:
+                self.known[piece] = self._merge_long(raw)
             else:
                 buckets.setdefault(max(4, 1 << (len(raw) - 1).bit_length()), []).append(piece)
         for width, members in buckets.items():
@@ -169,14 +200,19 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> byte
         return file.read()
 
 
-def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", out_col: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: bytes, text_col: str = "text", out_col: str = "token_ids", pattern: str = PATTERN,
+    packed: bool = False, decoded_col: str | None = None,
+) -> DataFrame:
     """``docs`` with the ids of ``text_col`` in ``out_col`` (array<int>), replacing a column of that name.
 
     Whole texts are encoded, special tokens' strings as ordinary text. A null or empty
-    text has no ids. Rows keep their order, repeats and other columns.
+    text has no ids. Rows keep their order, repeats and other columns. ``packed`` ids are
+    binary instead, little-endian unsigned 32-bit integers as training files hold them. With
+    ``decoded_col``, the ids are decoded again in the same step, into bytes of that name.
     """
-    kept = [c for c in docs.columns if c != out_col]
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), text_bytes(text_col).alias("text"))
+    kept = [c for c in docs.columns if c not in (out_col, decoded_col)]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), text_bytes(text_col).alias("text"))
     ranks_sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +220,13 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", out_col: str =
         for part in chain.from_iterable(map(_slices, batches)):
             coded = own.encode([t.decode("utf-8", "replace") for t in part.column(1).to_pylist()])
             offsets = np.cumsum([0] + [len(c) // 4 for c in coded], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["row", "ids"])
+            ids = pa.array(coded, pa.binary()) if packed else pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+            texts = [own.decode(np.frombuffer(c, "<i4")) if decoded_col else None for c in coded]
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(texts, pa.binary())], ["row", "ids", "decoded"])
 
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, ids array<int>"
-    return packed.mapInArrow(run, schema).select(*(F.col("row").getField(c).alias(c) for c in kept), F.col("ids").alias(out_col))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, ids {'binary' if packed else 'array<int>'}, decoded binary"
+    more = [F.col("decoded").alias(decoded_col)] if decoded_col else []
+    return rows.mapInArrow(run, schema).select(*(F.col("row").getField(c).alias(c) for c in kept), F.col("ids").alias(out_col), *more)
 
 
 def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", out_col: str = "decoded", pattern: str = PATTERN) -> DataFrame:
@@ -212,18 +250,9 @@ def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", out_col: s
     return packed.mapInArrow(run, schema).select(*(F.col("row").getField(c).alias(c) for c in kept), F.col("decoded").alias(out_col))
 
 
-def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets, ids = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy(zero_copy_only=False)
-        digests = [hashlib.sha256(ids[a:b].astype("<u4").tobytes()).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
-        counts = pa.array(np.diff(offsets).astype(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(digests), batch.column(2)], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
-
-
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    ranks = read_ranks(tokenizer_dir)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode(encode(docs, ranks).drop("text"), ranks)
-    digests = decoded.select("doc_id", "token_ids", "decoded").mapInArrow(_id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
-    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = encode(docs, read_ranks(tokenizer_dir), out_col="ids", packed=True, decoded_col="decoded")
+    count = F.floor(F.octet_length("ids") / 4).cast("long")
+    return coded.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -74,12 +74,16 @@ def test_every_close_pair_of_fingerprints_is_linked():
 
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
     rng = random.Random(2)
-    texts = ["It's 3 o'clock\n\n  here", "a" * 3000, "été 北京 🙂 \x00\t", " ".join(words(rng, 500)), "<|endoftext|>"]
+    texts = ["It's 3 o'clock\n\n  here", "a" * 3000, "".join(words(rng, 20_000)), "=-" * 700, "été 北京 🙂 \x00\t", " ".join(words(rng, 500)), "<|endoftext|>"]
     ranks = bpe.read_ranks()
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     own = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=table, special_tokens={})
     rows = bpe.decode(bpe.encode(spark.createDataFrame(odd_rows(texts), DOCS), ranks), ranks).collect()
     assert len(rows) == len(texts) + 4
+    once = bpe.encode(spark.createDataFrame(odd_rows(texts), DOCS), ranks, packed=True, decoded_col="decoded").collect()
+    assert [(np.frombuffer(r.token_ids, "<u4").tolist(), r.decoded) for r in sorted(once, key=lambda r: str(r[0]) + str(r[2]))] == [
+        (r.token_ids, r.decoded) for r in sorted(rows, key=lambda r: str(r[0]) + str(r[2]))
+    ]
     for r in rows:
         assert r.token_ids == own.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
