@@ -36,8 +36,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids, with a check that they decode to the text."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.read_ranks(), decoded_col="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 
