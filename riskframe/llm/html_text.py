@@ -28,11 +28,13 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "object", "svg", "math", "xmp", "noembed", "noframes"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "object", "svg", "annotation", "annotation-xml", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "meter", "output", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "menclose", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace",
+    "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics",
 }
 #: Elements, and words of a class, id or role, that never hold main text.
 NOISE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
@@ -65,7 +67,8 @@ def _marks(tag: str, attributes: str) -> tuple[int, bool]:
     main = tag in ("article", "main") or "main" in named.get("role", ()) or "articlebody" in named.get("itemprop", ())
     if tag in NOISE_TAGS:
         return FORM if tag == "form" else HARD, main
-    if tag in ("html", "body", "main"):
+    # Words within a sentence have classes of their own, such as the comments in a code listing.
+    if tag in ("html", "body", "main") or tag in INLINE:
         return 0, main
     return SOFT if words & NOISE_WORDS else OUTER if tag == "header" or words & OUTER_NOISE else 0, main
 

@@ -26,6 +26,8 @@ FAMILY = 16
 #: Rows of first lines, and places of lines, that are sent to every task, at most.
 MAX_HEADS, MAX_PLACES = 500_000, 2_000_000
 LOW_BITS = 64 - CELL_BITS
+#: White space within a line, the end of a Windows line included.
+WHITE = "\t\r\v\f"
 
 
 def _tokens(line: str) -> Column:
@@ -48,7 +50,7 @@ def _rarity(docs: DataFrame, text_col: str) -> Column:
     A word's cell is the first 16 bits of its hash. They are replaced by the cell's rank,
     so different words stay different. The array's size is fixed.
     """
-    words = F.explode(F.split(F.replace(F.lower(F.col(text_col)), F.lit("\n"), F.lit(" ")), " "))
+    words = F.explode(F.split(F.translate(F.lower(F.col(text_col)), "\n" + WHITE, " " * (1 + len(WHITE))), " "))
     counted = docs.select(words.alias("word")).groupBy(F.shiftrightunsigned(F.xxhash64("word"), LOW_BITS).alias("cell")).count()
     counts = {r["cell"]: r["count"] for r in counted.collect()}
     change = [0] * (1 << CELL_BITS)
@@ -71,7 +73,7 @@ def _place(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]
     span = 1 << int(most["lines"] or 1).bit_length()
     kind = "long" if int(most["id"] or 0) * span < 1 << 62 else "decimal(38,0)"
     place = F.col("id").cast(kind) * F.lit(span).cast(kind) + F.col("pos").cast(kind)
-    return known.select("id", F.posexplode_outer("lines").alias("pos", "line")).where(F.trim("line") != "").select(place.cast(kind).alias("place"), F.trim("line").alias("line")), span
+    return known.select("id", F.posexplode_outer("lines").alias("pos", "line")).withColumn("line", F.translate("line", WHITE, " " * len(WHITE))).where(F.trim("line") != "").select(place.cast(kind).alias("place"), F.trim("line").alias("line")), span
 
 
 def _maybe(rows: DataFrame, places: DataFrame) -> DataFrame:

@@ -91,23 +91,26 @@ def draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     def number(at: Column) -> Column:
         return F.conv(F.substring("seed", F.pmod(at * 3, F.lit(125)) + 1, F.lit(3)), 16, 10).cast("int")
 
-    def char(at: Column) -> Column:
+    def char(at: Column, other: int = 0) -> Column:
         own = F.substring("entity", at, F.lit(1))
         letters = F.get(F.filter("alphabets", lambda a: a.contains(own)), F.lit(0))
         # Signs do not count, so other spellings of a number draw the same digits.
-        value = number(F.length(F.regexp_replace(F.substring("entity", F.lit(1), at), r"[^\p{L}\p{N}]", "")))
+        value = number(F.length(F.regexp_replace(F.substring("entity", F.lit(1), at), r"[^\p{L}\p{N}]", "")) + other)
         return F.coalesce(F.substring(letters, F.pmod(value, F.length(letters)) + 1, F.lit(1)), own)
 
     hexadecimal = (F.col("kind") == "secret") & ~F.col("entity").startswith("AKIA")
     digits = F.when(F.col("entity") == F.upper("entity"), F.array(F.lit(HEX.upper()))).otherwise(F.array(F.lit(HEX), F.lit("ABCDEF")))
     alphabets = F.when(hexadecimal, digits).otherwise(F.array(*map(F.lit, ALPHABETS)))
     drawn = entities.withColumn("seed", seed).withColumn("alphabets", alphabets)
-    drawn = drawn.withColumn("letters", F.array_join(F.transform(F.sequence(F.lit(1), F.length("entity")), char), ""))
+    drawn = drawn.withColumn("letters", F.array_join(F.transform(F.sequence(F.lit(1), F.length("entity")), lambda at: char(at)), ""))
+    # Texts may hold all short names. Each further round then adds letters of the entity's own kind.
+    more = F.array_join(F.transform(F.sequence(F.lit(2), F.greatest(F.length("entity"), F.lit(2))), lambda at: char(at, 20)), "")
+    more = F.regexp_replace(more, r"[^\p{L}\p{N}]", "")
     # What stays: a number's country, an address's last label, a key's mark, and a name's last letter, which carries gender.
     head = F.when(F.col("kind") == "phone", F.regexp_extract("entity", r"^\+\d{1,3}(?!\d)", 0)).when(F.col("entity").startswith("AKIA"), "AKIA").otherwise("")
     tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", r"\.[^.]*$", 0)).when((F.col("kind") == "name") & (F.length("entity") > 3), F.substring("entity", -1, 1)).otherwise("")
     drawn = drawn.withColumn("head", head).withColumn("tail", tail)
-    kept = F.concat("head", F.substring("letters", F.length("head") + 1, F.length("entity") - F.length("head") - F.length("tail")), "tail")
+    kept = F.concat("head", F.substring("letters", F.length("head") + 1, F.length("entity") - F.length("head") - F.length("tail")), F.substring(F.repeat(more, max(0, attempt - 3)), 1, max(0, attempt - 3)), "tail")
     # Given names come from their own list. Later rounds join several, so texts that hold the whole list do not use it up.
     names = F.when(F.lower("entity").isin([n.lower() for n in WOMEN]), F.array(*map(F.lit, WOMEN))).when(F.lower("entity").isin([n.lower() for n in MEN]), F.array(*map(F.lit, MEN)))
     parts = [F.element_at(names, F.pmod(number(F.lit(k)), F.size(names)) + 1) for k in range(1 + attempt // 2)]
@@ -121,7 +124,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity, surrogate`` for distinct entities; spellings of one thing share their surrogate.
 
     Rounds go on until no two things share a surrogate and none equals an entity. A later
-    round only draws for those that collided.
+    round only draws for those that collided, and makes them longer when others found nothing free.
     """
     every = stored(entities.select("entity", kind(F.col("entity")).alias("kind"), same(F.col("entity")).alias("same")).distinct(), "entities")
     taken = every.select("kind", F.col("same").alias("drawn")).distinct()

@@ -220,6 +220,26 @@ def test_surrogates_stay_distinct(spark):
     assert len(rows) == 2000 == len({r.surrogate for r in rows}) and not {r.surrogate for r in rows} & {r.entity for r in rows}
 
 
+def test_surrogates_end_when_texts_hold_all_short_names(spark):
+    names = [a + b for a in "AEIOU" for b in "bcdfghjklmnpqrstvwxyz"]
+    rows = pii.surrogates(spark.createDataFrame([(n,) for n in names], "entity string"), "k").collect()
+    drawn = {r.surrogate for r in rows}
+    assert len(rows) == len(drawn) == len(names) and not drawn & set(names)
+    assert all(re.fullmatch("[AEIOU][a-z]+", s) for s in drawn)
+
+
+def test_lines_with_windows_ends_and_tabs(spark):
+    texts = ["one two three\r\n\r\n\r\nfour", "\r\none\ttwo three\n \r\nfour five"]
+    got = lines.repeated_lines(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], DOCS)).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 0, 0)]
+
+
+def test_listings_and_formulas_stay_in_the_article():
+    # An invented page.
+    html = '<article><pre>x = 1 <span class="hljs-comment"># set x</span></pre><p>If <math><mi>a</mi><mo>=</mo><mn>2</mn></math>, <em class="related">stop</em>.</p></article>'
+    assert [t for role, _, t in html_text.blocks(html) if role == html_text.MAIN] == ["x = 1 # set x", "If a=2, stop."]
+
+
 def test_page_text_without_menus_and_comments(spark):
     # Invented pages of one site; the last has no article element.
     page = '<title>t</title><nav><a>Home</a></nav><div class="ad">Buy</div><article><h1>T {0} &amp; x</h1><p>One<br>two  <b>th</b>ree<p>four<div class="comments">me too</div></article><footer>(c)</footer>'
