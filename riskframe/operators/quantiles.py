@@ -35,17 +35,20 @@ def exact_quantiles(
     probs: dict[str, float],
     hot_threshold: int = HOT_THRESHOLD,
     resolve_rows: int = RESOLVE_ROWS,
+    times: str | None = None,
 ) -> DataFrame:
     """One row per group that has a non-NULL value, with one column per entry
-    of ``probs`` (output name -> probability)."""
+    of ``probs`` (output name -> probability). With ``times``, that column says
+    how often each row's value counts."""
     group_cols = list(group_cols)
-    keyed = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
+    weight = (F.col(times) if times else F.lit(1)).cast("bigint").alias("_w")
+    keyed = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"), weight)
     if not group_cols:
         keyed = keyed.withColumn("_g", F.lit(0))
         keys = ["_g"]
     else:
         keys = group_cols
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.groupBy(*keys).agg(F.sum("_w").alias("_n"))
     hot = counts.where(F.col("_n") > hot_threshold)
     if not hot.limit(1).count():
         out = _small_groups(keyed, keys, probs)
@@ -76,7 +79,7 @@ def hot_keys(df: DataFrame, group_cols: Sequence[str], hot_threshold: int = HOT_
 
 def _small_groups(keyed: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
     names = list(probs)
-    arr = F.percentile(F.col("_v"), [float(probs[n]) for n in names]).alias("_q")
+    arr = F.percentile(F.col("_v"), [float(probs[n]) for n in names], F.col("_w")).alias("_q")
     agg = keyed.groupBy(*keys).agg(arr)
     return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
@@ -113,7 +116,7 @@ def _hot_groups(
             F.lit(SELECT_BUCKETS - 1),
         ).cast("int")
         hist = cand.groupBy(*keys, "_p", "_side", "_r", "_below", b.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
+            F.sum("_w").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
         )
         w = Window.partitionBy(*keys, "_p", "_side").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
@@ -139,7 +142,7 @@ def _hot_groups(
     if pending:
         t = F.broadcast(spark.createDataFrame(pending, schema))
         cand = keyed.join(t, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        per_value = cand.groupBy(*keys, "_p", "_side", "_r", "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        per_value = cand.groupBy(*keys, "_p", "_side", "_r", "_below", "_v").agg(F.sum("_w").alias("_c"))
         w = Window.partitionBy(*keys, "_p", "_side").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
         per_value = per_value.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
         exact = per_value.where(

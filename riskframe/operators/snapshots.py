@@ -26,6 +26,30 @@ def _midnight(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def payment_sums(imputed: DataFrame, *by: str) -> DataFrame:
+    """Figures of the payments that can be merged later: counts, sum, first and last."""
+    return imputed.groupBy(*by).agg(
+        F.count("amount").alias("amounts"), F.count(F.lit(1)).alias("payments"), F.min("created_date").alias("first"),
+        F.max("created_date").alias("last"), F.sum("amount_usd").alias("usd"),
+    )
+
+
+def rows_of_parts(sums: DataFrame, medians: DataFrame, counts: DataFrame, users: DataFrame, countries: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Feature rows with labels, from :func:`payment_sums` and category counts that may come in several parts.
+
+    ``medians`` holds ``user_id, median_amount_usd``.
+    """
+    merged = sums.groupBy("user_id").agg(
+        F.sum("amounts").alias("transaction_count"), F.sum("payments").alias("_n"), F.min("first").alias("_first"), F.max("last").alias("_last"),
+        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("total_amount_usd"),
+    )
+    aggregates = merged.join(medians, "user_id", "left").select(
+        "user_id", "transaction_count", profile.period_expr("_n", "_first", "_last").alias("mean_transaction_period"), "total_amount_usd", "median_amount_usd"
+    )
+    profiles = profile.with_aggregates(profile.join_user_country(users, countries), aggregates)
+    return features.rows_with_shares(profiles, features.shares_of_counts(counts, vocab), vocab, with_label=True)
+
+
 class Snapshots:
     """Feature rows at each of ``cutoffs`` from imputed payments, accounts and countries.
 
@@ -37,13 +61,7 @@ class Snapshots:
         self.users, self.countries = users, countries
         interval = sum(((F.col("created_date") >= _midnight(c)).cast("int") for c in self.cutoffs), F.lit(0))
         past = imputed.withColumn("interval", interval).where(F.col("interval") < len(self.cutoffs))
-        self.sums = stored(
-            past.groupBy("user_id", "interval").agg(
-                F.count("amount").alias("amounts"), F.count(F.lit(1)).alias("payments"), F.min("created_date").alias("first"),
-                F.max("created_date").alias("last"), F.sum("amount_usd").alias("usd"),
-            ),
-            "interval-sums",
-        )
+        self.sums = stored(payment_sums(past, "user_id", "interval"), "interval-sums")
         self.categories = stored(features.category_counts(past, "user_id", "interval"), "interval-categories")
         self.medians = stored(self._medians(past), "interval-medians")
 
@@ -77,16 +95,9 @@ class Snapshots:
         """Feature rows with labels at one of the cut-offs, over its own vocabulary unless another is given."""
         at = self.cutoffs.index(cutoff)
         vocab = vocab or self.vocabulary(cutoff)
-        sums = self.sums.where(F.col("interval") <= at).groupBy("user_id").agg(
-            F.sum("amounts").alias("transaction_count"), F.sum("payments").alias("_n"), F.min("first").alias("_first"), F.max("last").alias("_last"),
-            F.coalesce(F.sum("usd"), F.lit(0.0)).alias("total_amount_usd"),
-        )
-        aggregates = sums.join(self.medians.select("user_id", F.col(f"m{at}").alias("median_amount_usd")), "user_id", "left").select(
-            "user_id", "transaction_count", profile.period_expr("_n", "_first", "_last").alias("mean_transaction_period"), "total_amount_usd", "median_amount_usd"
-        )
+        medians = self.medians.select("user_id", F.col(f"m{at}").alias("median_amount_usd"))
         known = self.users.where(F.col("created_date") < _midnight(cutoff))
-        profiles = profile.with_aggregates(profile.join_user_country(known, self.countries), aggregates)
-        return features.rows_with_shares(profiles, features.shares_of_counts(self._counts(cutoff), vocab), vocab, with_label=True)
+        return rows_of_parts(self.sums.where(F.col("interval") <= at), medians, self._counts(cutoff), known, self.countries, vocab)
 
 
 def feature_snapshots(imputed: DataFrame, users: DataFrame, countries: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

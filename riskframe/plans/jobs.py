@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.operators import audit, enrich, profile
+from riskframe.operators import audit, enrich, patterns, profile
 from riskframe.plans.inputs import enriched_transactions, imputed_transactions, tables
 from riskframe.session import ensure_checkpoint_dir
 
@@ -267,6 +268,10 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.imputation_audit(t, cd, {"fx_rates": enrich.monthly_rates(fx), "rate_pages": dedupe_fx_rates(spark, data_dir)})
 
 
+def fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.fraud_patterns(*tables(spark, data_dir, "transactions", "fraudsters"))
+
+
 def fraud_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     u, f = tables(spark, data_dir, "users", "fraudsters")
     return audit.fraud_label_audit(imputed_transactions(spark, data_dir), u, f)
@@ -308,6 +313,16 @@ def feature_snapshots(spark: SparkSession, data_dir: str, cutoffs: Sequence[date
     return rows
 
 
+def feature_refresh(spark: SparkSession, data_dir: str, cutoff: date = date(2019, 1, 1)) -> DataFrame:
+    """Bring a store that ends at ``cutoff`` up to date with the payments and accounts since."""
+    t, u, c = tables(spark, data_dir, "transactions", "users", "countries")
+    path = work_dir(spark, "feature-store")
+    store.write_feature_store(snapshots.Snapshots(imputed_transactions(spark, data_dir), u, c, [cutoff]).rows(cutoff), path)
+    late = F.col("created_date") >= F.lit(cutoff).cast("timestamp_ntz")
+    arrived = t.where(late).select("user_id").unionByName(u.where(late).select(F.col("id").alias("user_id")))
+    return store.refresh_feature_store(feature_rows(spark, data_dir), path, arrived)
+
+
 def feature_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "feature-store")
     store.write_feature_store(feature_rows(spark, data_dir), path)

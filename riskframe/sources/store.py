@@ -57,6 +57,24 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
     return features.join(labels, "user_id", "inner")
 
 
+def refresh_feature_store(rows: DataFrame, path: str, arrived: DataFrame) -> DataFrame:
+    """Publish ``rows`` as the next version of the store and tell what became of each account.
+
+    ``arrived`` holds in its first column the ids that payments or account rows arrived for. An
+    account is ``added`` if the version before lacks it, ``updated`` if something arrived for it,
+    else ``kept``. The version before stays readable.
+    """
+    spark = rows.sparkSession
+    figures = ("transaction_count", "total_amount_usd")
+    before = read_features(spark, path).select(F.col("user_id").alias("_old_id"), *(F.col(c).alias(f"old_{c}") for c in figures), F.lit(True).alias("_old"))
+    write_feature_store(rows, path)
+    after = read_features(spark, path).select("user_id", *figures)
+    touched = arrived.select(F.col(arrived.columns[0]).alias("_touched_id")).distinct().withColumn("_touched", F.lit(True))
+    both = after.join(before, F.col("user_id").eqNullSafe(F.col("_old_id")), "left").join(touched, F.col("user_id").eqNullSafe(F.col("_touched_id")), "left")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_touched"), "updated").otherwise("kept")
+    return both.select("user_id", change.alias("change"), *(c for name in figures for c in (f"old_{name}", name)))
+
+
 def feature_lookup(spark: SparkSession, path: str, user_ids: DataFrame | Iterable[str]) -> DataFrame:
     """Stored rows of the given ids (exact match); unknown ids give no row."""
     store = read_feature_store(spark, path)
