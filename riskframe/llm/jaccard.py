@@ -41,7 +41,7 @@ BUCKET_BYTES, PACK_BYTES, REMEMBERED = 16_000_000, 16_000_000, 500_000
 #: against that of reading one entry of a list.
 MOST_SHARED, COMPARISON = 8, 20
 #: Times that groups are held against one member of each list before all are paired.
-ROUNDS = 2
+ROUNDS = 4
 
 PACKED = ("nodes", "sizes", "lengths", "shingles", "times")
 PARITY = ("p0", "p1", "p2", "p3")
@@ -235,15 +235,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.col("size") + F.col("b_size") - shared)).select("a", "b")
 
 
-def _with_groups(index: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Entries with the group of their node, of those shingles that are in several groups."""
+def _with_groups(index: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
+    """Entries with the group of their node, of those shingles that are in several groups.
+
+    ``head`` is one member of the shingle's list. Each turn ranks all nodes anew to choose it, so
+    a node that is not similar to one head meets another.
+    """
     if links is None:
         grouped = index.withColumn("group", F.col("node"))
     else:
         roots = connected_components(links).withColumnRenamed("root", "group")
         grouped = index.join(roots, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    open_ = grouped.groupBy("shingle").agg(F.min(F.struct("group", "node")).alias("head"), F.max("group").alias("last")).where("head.group < last")
-    return grouped.join(open_.drop("last"), "shingle")
+    head = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "group", "node")).alias("head")
+    open_ = grouped.groupBy("shingle").agg(head, F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return grouped.join(open_.drop("low", "high"), "shingle")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -251,13 +256,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = sets.mapInArrow(_prefixes(percent), "node long, size int, asked int, prefix array<long>, several int, " + ", ".join(f"{p} long" for p in PARITY))
     index = stored(prefixes.select("*", F.explode("prefix").alias("shingle")).drop("prefix"), "shingle-index")
     links = None
-    for _ in range(ROUNDS):
-        entries = _with_groups(index, links).where(F.col("group") != F.col("head.group"))
+    for turn in range(ROUNDS):
+        entries = _with_groups(index, links, turn).where(F.col("group") != F.col("head.group"))
         shared = entries.groupBy("node", F.col("head.node").alias("head")).count()
         closest = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("head", F.struct("count", "head")).alias("b"))
         found = stored(_similar(closest, sets, percent), "set-links")
         links = found if links is None else stored(links.unionByName(found), "set-links")
-    left = stored(_with_groups(index, links).drop("head"), "open-entries")
+    left = stored(_with_groups(index, links, ROUNDS).drop("head"), "open-entries")
     x, y = left.alias("x"), left.alias("y")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
     unshared = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
