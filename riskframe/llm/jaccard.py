@@ -18,6 +18,7 @@ held against one member of each list. Only documents still in different groups a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ BUCKET_BYTES, PACK_BYTES, REMEMBERED = 16_000_000, 16_000_000, 500_000
 #: Shingles that a pair may be asked to share, at most, and the cost of comparing two documents
 #: against that of reading one entry of a list.
 MOST_SHARED, COMPARISON = 8, 20
-#: Times that groups are held against one member of each list before all are paired.
-ROUNDS = 4
+#: Groups are held against one member of each list until a round adds no more links than this, or than this part (one in ...) of all.
+FEW_LINKS, FEW_PART = 100, 100
 
 PACKED = ("nodes", "sizes", "lengths", "shingles", "times")
 PARITY = ("p0", "p1", "p2", "p3")
@@ -255,14 +256,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough of the similar pairs to connect all documents that any of them connect."""
     prefixes = sets.mapInArrow(_prefixes(percent), "node long, size int, asked int, prefix array<long>, several int, " + ", ".join(f"{p} long" for p in PARITY))
     index = stored(prefixes.select("*", F.explode("prefix").alias("shingle")).drop("prefix"), "shingle-index")
-    links = None
-    for turn in range(ROUNDS):
+    links, n_links = None, 0
+    for turn in count():
         entries = _with_groups(index, links, turn).where(F.col("group") != F.col("head.group"))
         shared = entries.groupBy("node", F.col("head.node").alias("head")).count()
         closest = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("head", F.struct("count", "head")).alias("b"))
         found = stored(_similar(closest, sets, percent), "set-links")
-        links = found if links is None else stored(links.unionByName(found), "set-links")
-    left = stored(_with_groups(index, links, ROUNDS).drop("head"), "open-entries")
+        new = found.count()
+        links, n_links = found if links is None else stored(links.unionByName(found), "set-links"), n_links + new
+        # Every link joins two groups, so this ends.
+        if new <= max(FEW_LINKS, n_links // FEW_PART):
+            break
+    left = stored(_with_groups(index, links, turn + 1).drop("head"), "open-entries")
     x, y = left.alias("x"), left.alias("y")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
     unshared = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))

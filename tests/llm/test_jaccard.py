@@ -49,7 +49,7 @@ def rows():
     return [*found, found[0], (9_000, None, None, None), (9_001, "", "", ""), (None, texts[1], "x", "y"), (None, None, "x", "y")]
 
 
-@pytest.mark.parametrize("setting", [{}, {"FREQUENT_LEAST": 2, "FREQUENT_PART": 8, "PACK_BYTES": 1}, {"ROUNDS": 1, "COMPARISON": 0}, {"COMPARISON": 1_000_000}], ids=str)
+@pytest.mark.parametrize("setting", [{}, {"FREQUENT_LEAST": 2, "FREQUENT_PART": 8, "PACK_BYTES": 1}, {"FEW_LINKS": 10**9, "COMPARISON": 0}, {"COMPARISON": 1_000_000}], ids=str)
 def test_groups_equal_all_pairs(spark, monkeypatch, rows, setting):
     for name, value in setting.items():
         monkeypatch.setattr(jaccard, name, value)
