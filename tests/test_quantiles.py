@@ -15,3 +15,18 @@ def test_counted_values_equal_repeated_ones(spark, hot):
     got = exact_quantiles(counted, ["g"], "v", probs, hot_threshold=hot, resolve_rows=5, times="n")
     want = repeated.where("v IS NOT NULL").groupBy("g").agg(F.percentile("v", F.lit(0.1)), F.percentile("v", F.lit(0.5)))
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_large_groups_read_their_source_few_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 1009).alias("v")).mapInArrow(counted, "g long, v long")
+    got = exact_quantiles(rows, ["g"], "v", {"median": 0.5}, hot_threshold=0, resolve_rows=5).collect()
+    assert len(got) == 2
+    # Once to find the groups, once for small and once for large ones.
+    assert read.value <= 3 * 1000
