@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.enrich import impute_amount_usd
+from riskframe.operators.joins import join_splitting_hot_keys
 from riskframe.operators.profile import period_expr
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.sources.tables import read_if_present
@@ -41,7 +42,9 @@ def _snapshot_epochs(spark: SparkSession, state_dir: str) -> list[int]:
 
 def _update(spark: SparkSession, batch: DataFrame, epoch_id: int, state_dir: str) -> None:
     history_dir = os.path.join(state_dir, "history")
-    batch.write.mode("overwrite").parquet(os.path.join(history_dir, f"epoch={epoch_id}"))
+    stored_batch = os.path.join(history_dir, f"epoch={epoch_id}")
+    batch.write.mode("overwrite").parquet(stored_batch)
+    batch = spark.read.schema(batch.schema).parquet(stored_batch)
     earlier = [e for e in _snapshot_epochs(spark, state_dir) if e < epoch_id]
     if earlier:
         prev = spark.read.parquet(os.path.join(state_dir, "profile")).where(F.col("epoch") == earlier[-1]).drop("epoch")
@@ -68,8 +71,10 @@ def _update(spark: SparkSession, batch: DataFrame, epoch_id: int, state_dir: str
         F.col("d_rows").isNotNull().alias("_touched"),
     )
     history = spark.read.parquet(history_dir).where(F.col("epoch") <= epoch_id)
-    touched = merged.where("_touched").select("user_id")
-    fresh = exact_quantiles(history.join(touched, "user_id", "left_semi"), ["user_id"], "amount_usd", {"_median": 0.5})
+    touched = batch.select(F.col("user_id").alias("_id")).distinct()
+    # The busiest account pays in every batch; no task may get its whole history.
+    paid = join_splitting_hot_keys(history.select("user_id", "amount_usd"), touched, "user_id", "_id", "left_semi")
+    fresh = exact_quantiles(paid, ["user_id"], "amount_usd", {"_median": 0.5})
     updated = merged.join(fresh, "user_id", "left").withColumn(
         "median_amount_usd", F.when(F.col("_touched"), F.col("_median")).otherwise(F.col("median_amount_usd"))
     ).drop("_touched", "_median")
