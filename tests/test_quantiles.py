@@ -30,3 +30,16 @@ def test_large_groups_read_their_source_few_times(spark):
     assert len(got) == 2
     # Once to find the groups, once for small and once for large ones.
     assert read.value <= 3 * 1000
+
+
+def test_data_is_read_once_when_every_group_is_hot(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(x):
+        read.add(1)
+        return float(x)
+
+    rows = spark.range(100).select(F.lit("a").alias("g"), seen.asNondeterministic()("id").alias("v"))
+    assert exact_quantiles(rows, ["g"], "v", {"median": 0.5}, hot_threshold=0, resolve_rows=5).first()["median"] == 49.5
+    assert read.value == 100
