@@ -91,3 +91,13 @@ def test_feature_build_refuses_repeated_accounts(spark, odd_dir):
         pytest.skip("no repeated country code in this folder")
     with pytest.raises(RepeatedUserId):
         jobs.feature_build(spark, odd_dir)
+
+
+def test_shares_come_in_vocabulary_order_whatever_order_a_map_has(spark):
+    from riskframe.operators.features import Vocabulary, shares_in_order
+
+    vocab = Vocabulary((("source", "NYX"), ("source", "MINOS")))
+    maps = [{"source_NYX": 0.25, "source_MINOS": 0.75}, {"source_MINOS": 0.75, "source_NYX": 0.25}, {"source_MINOS": 1.0}]
+    rows = spark.createDataFrame([(i, m) for i, m in enumerate(maps)], "i int, shares map<string,double>")
+    got = [r[0] for r in rows.orderBy("i").select(shares_in_order("shares", vocab)).collect()]
+    assert got == [[0.25, 0.75], [0.25, 0.75], [None, 1.0]]
