@@ -146,13 +146,15 @@ def validate(text: DataFrame, table: Table) -> DataFrame:
     for cond, name in reversed(broken):
         rule = F.when(cond, F.lit(name)).otherwise(rule)
     texts = F.struct(*unread) if unread else F.lit(None).cast("string")
-    checked = text.select(*typed_cols, rule.alias("_rule"), texts.alias("_unread")).dropDuplicates()
-    if table.key:
-        # Rows without a key clash with none; the hash spreads them.
-        keyless = F.when(F.col(table.key).isNull(), F.xxhash64(*(c.name for c in table.columns)))
-        clash = F.when(F.col(table.key).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(table.key, keyless)) > 1).otherwise(F.lit(False))
-        checked = checked.withColumn("_rule", F.coalesce("_rule", F.when(clash, F.lit("unique"))))
-    return checked
+    checked = text.select(*typed_cols, rule.alias("_rule"), texts.alias("_unread"))
+    if not table.key:
+        return checked.dropDuplicates()
+    # Rows without a key clash with none; the hash spreads them.
+    keyless = F.when(F.col(table.key).isNull(), F.xxhash64(*(c.name for c in table.columns)))
+    # Identical rows have the same key, so one shuffle serves both steps.
+    checked = checked.withColumn("_keyless", keyless).repartition(table.key, "_keyless").dropDuplicates()
+    clash = F.when(F.col(table.key).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(table.key, "_keyless")) > 1).otherwise(F.lit(False))
+    return checked.withColumn("_rule", F.coalesce("_rule", F.when(clash, F.lit("unique")))).drop("_keyless")
 
 
 def _as_text(rejected: DataFrame, table: Table) -> DataFrame:

@@ -81,3 +81,10 @@ def test_rows_with_different_unreadable_values_are_rejected_each(spark, tmp_path
     assert [tuple(r) for r in report] == [("currency_details", 1, 4)]
     rejected = spark.read.parquet(os.path.join(target, "_rejected", "currency_details")).collect()
     assert sorted(map(tuple, rejected), key=str) == [("EUR", "abc", "false", "type"), ("EUR", "def", "false", "type"), (None, "1", "false", "not_null"), (None, "1", "true", "not_null")]
+
+
+def test_reload_shuffles_rows_once(spark):
+    table = schemas.TRANSACTIONS
+    text = spark.createDataFrame([], ", ".join(f"{c.name} string" for c in table.columns))
+    plan = ingest.validate(text.repartition(3), table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
