@@ -29,3 +29,9 @@ def test_lookup_pushes_filter_into_scan(spark, small_dir):
     plan = _plan(df)
     pushed = plan[plan.index("PushedFilters"):]
     assert "In(user_id, [a,b])" in pushed.split("]],")[0] + "]]"
+
+
+def test_velocity_shuffles_payments_once(spark, small_dir):
+    plan = _plan(jobs.payment_velocity(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert "SortMergeJoin" not in plan
