@@ -40,16 +40,15 @@ def current(spark: SparkSession, target: str) -> DataFrame | None:
 def merge_by_id(spark: SparkSession, target: str, incoming: DataFrame) -> DataFrame:
     """Write the merged table as a new version and return it."""
     existing = current(spark, target)
-    new_rows = incoming.select(*TRANSACTION_COLUMNS, F.struct(F.lit(1).alias("p"), F.col("_arrival")).alias("_rank"))
-    rows = new_rows
+    # Stored rows have no arrival, which comes before any other.
+    rows = incoming.select(*TRANSACTION_COLUMNS, F.col("_arrival.file_name").alias("_file"), F.col("_arrival.row_index").alias("_row"))
     if existing is not None:
-        old = existing.select(
-            *TRANSACTION_COLUMNS,
-            F.struct(F.lit(0).alias("p"), F.struct(F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("row_index")).alias("_arrival")).alias("_rank"),
-        )
-        rows = old.unionByName(new_rows)
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*TRANSACTION_COLUMNS), F.col("_rank")).alias("_row"))
-    merged = latest.select("_row.*").select("id", *[c for c in TRANSACTION_COLUMNS if c != "id"])
+        rows = existing.select(*TRANSACTION_COLUMNS, F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_row")).unionByName(rows)
+    # Few ids repeat within a task, so rows are shuffled as they are, not sorted and merged before it.
+    others = [c for c in TRANSACTION_COLUMNS if c != "id"]
+    # A struct is never null itself, and nulls in it come first.
+    latest = rows.repartition("id").groupBy("id").agg(F.max_by(F.struct(*others), F.struct("_file", "_row")).alias("_latest"))
+    merged = latest.select("id", "_latest.*")
     version = (_versions(spark, target) or [0])[-1] + 1
-    merged.write.mode("overwrite").parquet(os.path.join(target, f"version={version}"))
+    merged.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(target, f"version={version}"))
     return current(spark, target)
