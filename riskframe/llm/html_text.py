@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.sizing import broadcast_if_small
 from riskframe.llm.common import each, stored, table
 
 TAG = re.compile(
@@ -50,6 +51,8 @@ NOISE, PLAIN, MAIN = 0, 1, 2
 
 #: A class is template if it spans so many pages and such a share of the host; a path is fixed if such a share of it is template.
 MIN_PAGES, MIN_SPAN, MIN_FIXED = 3, 0.5, 0.5
+#: Hosts whose template paths are sent to every task, at most.
+MAX_HOSTS = 100_000
 
 
 #: Marks of an element: it is noise by name, by its class words or as a form, or outside an article only.
@@ -200,7 +203,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fixed_paths(parsed: DataFrame) -> DataFrame:
     """``host, fixed``: the paths of each host that its template fills."""
     page = F.monotonically_increasing_id()
-    tokens = parsed.select("host", page.alias("at"), F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), F.xxhash64(b["text"]).alias("words"))))).alias("token"))
+    tokens = parsed.select("host", page.alias("at"), F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), F.coalesce(b["words"], F.xxhash64(b["text"])).alias("words"))))).alias("token"))
     seen = tokens.groupBy("host", "token.path", "token.words").agg(
         F.count("*").alias("pages"), F.sum(F.xxhash64("at").cast("decimal(38,0)")).alias("vector")
     )
@@ -219,17 +222,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     a null url share one nameless host. Repeated rows stay repeated.
     """
     page = F.struct(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"))
+    # Noise is never returned, so a hash of its text is enough to tell template from content.
+    noise = lambda b: b["role"] == NOISE
+    short = F.transform("blocks", lambda b: F.struct(
+        b["role"].alias("role"), b["path"].alias("path"), F.when(~noise(b), b["text"]).alias("text"), F.when(noise(b), F.xxhash64(b["text"])).alias("words")
+    ))
     parsed = stored(
         pages.select(page.alias("page"), F.col(html_col).alias("html"))
         .mapInArrow(_parse, "page struct<page_id: bigint, url: string>, blocks array<struct<role: int, path: string, text: string>>")
-        .select("page.*", F.coalesce(F.regexp_extract("page.url", r"^\w+://([^/?#]+)", 1), F.lit("")).alias("host"), "blocks"),
-        "page-blocks",
+        .select("page.*", F.coalesce(F.regexp_extract("page.url", r"^\w+://([^/?#]+)", 1), F.lit("")).alias("host"), short.alias("blocks")),
+        "page-blocks", compression="zstd",
     )
-    known = parsed.join(fixed_paths(parsed), "host", "left")
+    fixed = broadcast_if_small(stored(fixed_paths(parsed), "page-templates"), MAX_HOSTS)
+    # Only pages without an article need their host's template.
+    article = F.exists("blocks", lambda b: b["role"] == MAIN)
     own = F.filter("blocks", lambda b: b["role"] == MAIN)
     rest = F.filter("blocks", lambda b: (b["role"] == PLAIN) & ~F.coalesce(F.array_contains("fixed", b["path"]), F.lit(False)))
-    chosen = F.when(F.exists("blocks", lambda b: b["role"] == MAIN), own).otherwise(rest)
-    return known.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text"))
+    text = lambda chosen: F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text")
+    return parsed.where(article).select("page_id", "url", text(own)).unionByName(
+        parsed.where(~article).join(fixed, "host", "left").select("page_id", "url", text(rest))
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,6 +250,14 @@ def test_page_text_without_menus_and_comments(spark):
     assert got[12] == "Story 2" and got[20] == got[21] == ""
 
 
+def test_pages_are_not_shuffled_for_their_template(spark):
+    # Invented pages without an article element.
+    rows = [(i, "http://b.example/x", f"<body><h4>Our site</h4><p>Story {i}</p></body>") for i in range(4)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Story {i}" for i in range(4)}
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_noise_words_around_the_article_do_not_empty_a_page():
     # Invented pages.
     story, other = "<p>" + "story " * 9 + "</p>", '<div class="comments"><article class="comment"><p>me too</p></article></div>'
