@@ -66,13 +66,14 @@ class Snapshots:
         self.medians = stored(self._medians(past), "interval-medians")
 
     def _medians(self, past: DataFrame) -> DataFrame:
-        """``user_id, m0, m1, ...``: the median dollars at each cut-off, from counts of equal amounts."""
+        """``user_id, m0, m1, ...``: the median dollars at each cut-off."""
         names = [f"m{i}" for i in range(len(self.cutoffs))]
         hot = hot_keys(past.select("user_id"), ["user_id"])
         usual = past if hot is None else past.join(F.broadcast(hot), "user_id", "left_anti")
-        counts = usual.where("amount_usd IS NOT NULL").groupBy("user_id", "interval", "amount_usd").agg(F.count(F.lit(1)).alias("n"))
-        medians = counts.groupBy("user_id").agg(
-            *(F.percentile(F.when(F.col("interval") <= i, F.col("amount_usd")), F.lit(0.5), F.col("n")).alias(name) for i, name in enumerate(names))
+        # Amounts hardly repeat, so they are shuffled once as they are; accounts too large for a task are left out here.
+        amounts = usual.where("amount_usd IS NOT NULL").select("user_id", "interval", "amount_usd").repartition("user_id")
+        medians = amounts.groupBy("user_id").agg(
+            *(F.percentile(F.when(F.col("interval") <= i, F.col("amount_usd")), F.lit(0.5)).alias(name) for i, name in enumerate(names))
         )
         if hot is None:
             return medians

@@ -1,5 +1,6 @@
 """Physical plans: broadcast dimension joins, pruned reads, pushed filters, no Python."""
 
+from riskframe.operators import features
 from riskframe.plans import jobs
 from riskframe.session import work_dir
 from riskframe.sources import store
@@ -35,3 +36,11 @@ def test_velocity_shuffles_payments_once(spark, small_dir):
     plan = _plan(jobs.payment_velocity(spark, small_dir))
     assert plan.count("Exchange hashpartitioning(user_id") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_shares_shuffle_category_counts_once(spark):
+    counts = spark.createDataFrame([("a", "currency", "EUR", 1), ("a", "currency", "GBP", 2), ("a", "currency", "GBP", 1), ("b", "source", "APP", 1)], "user_id string, feature string, category string, n long")
+    vocab = features.Vocabulary((("currency", "CHF"), ("currency", "EUR"), ("currency", "GBP"), ("currency", "USD"), ("source", "WEB")))
+    shares = features.shares_of_counts(counts, vocab)
+    assert _plan(shares).count("Exchange hashpartitioning(user_id") == 1
+    assert {r["user_id"]: r["shares"] for r in shares.collect()} == {"a": [0.0, 0.25, 0.75, 0.0, None], "b": [None] * 5}
